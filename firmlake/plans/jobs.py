@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import dossier, requests, search
+from firmlake.operators import dossier, quality, requests, search, stats
 from firmlake.plans.registry import registry_from_tables
 from firmlake.sources.extracts import read_extract_table
 
@@ -150,3 +150,86 @@ def branch_labels(spark, source_dir) -> DataFrame:
 
 def company_labels(spark, source_dir) -> DataFrame:
     return dossier.company_labels(registry_from_tables(spark, source_dir))
+
+
+# Audits -------------------------------------------------------------------------
+
+
+def duplicate_lookup_codes(spark, source_dir) -> DataFrame:
+    return quality.duplicate_lookup_codes(registry_from_tables(spark, source_dir))
+
+
+def repeated_company_ids(spark, source_dir) -> DataFrame:
+    reg = registry_from_tables(spark, source_dir, keep_lot=True)
+    return quality.repeated_company_ids(reg.companies)
+
+
+def collapsed_branch_copies(spark, source_dir) -> DataFrame:
+    return quality.collapsed_branch_copies(registry_from_tables(spark, source_dir))
+
+
+def capital_parse_failures(spark, source_dir) -> DataFrame:
+    return quality.capital_parse_failures(read_extract_table(spark, source_dir, "company_extract"))
+
+
+def validate_extracts(spark, source_dir) -> DataFrame:
+    return quality.validate_extracts(
+        read_extract_table(spark, source_dir, "company_extract"),
+        read_extract_table(spark, source_dir, "branch_extract"),
+        read_extract_table(spark, source_dir, "partner_extract"),
+    )
+
+
+def orphan_branches(spark, source_dir) -> DataFrame:
+    return quality.orphan_branches(registry_from_tables(spark, source_dir))
+
+
+def orphan_partners(spark, source_dir) -> DataFrame:
+    return quality.orphan_partners(registry_from_tables(spark, source_dir))
+
+
+def companies_without_branches(spark, source_dir) -> DataFrame:
+    return quality.companies_without_branches(registry_from_tables(spark, source_dir))
+
+
+def unknown_activity_codes(spark, source_dir) -> DataFrame:
+    return quality.unknown_activity_codes(registry_from_tables(spark, source_dir))
+
+
+def unknown_municipality_codes(spark, source_dir) -> DataFrame:
+    return quality.unknown_municipality_codes(registry_from_tables(spark, source_dir))
+
+
+def unknown_legal_nature_codes(spark, source_dir) -> DataFrame:
+    return quality.unknown_legal_nature_codes(registry_from_tables(spark, source_dir))
+
+
+# Statistics -----------------------------------------------------------------------
+
+
+def largest_companies_by_branches(spark, source_dir, n=100) -> DataFrame:
+    return stats.largest_companies_by_branches(registry_from_tables(spark, source_dir), n)
+
+
+def branch_counts_by_state_status(spark, source_dir) -> DataFrame:
+    return stats.branch_counts_by_state_status(registry_from_tables(spark, source_dir))
+
+
+def branch_counts_by_municipality(spark, source_dir) -> DataFrame:
+    return stats.branch_counts_by_municipality(registry_from_tables(spark, source_dir))
+
+
+def branch_counts_by_activity(spark, source_dir) -> DataFrame:
+    return stats.branch_counts_by_activity(registry_from_tables(spark, source_dir))
+
+
+def companies_by_legal_nature(spark, source_dir) -> DataFrame:
+    return stats.companies_by_legal_nature(registry_from_tables(spark, source_dir))
+
+
+def partners_by_role(spark, source_dir) -> DataFrame:
+    return stats.partners_by_role(registry_from_tables(spark, source_dir))
+
+
+def most_connected_partners(spark, source_dir, n=100) -> DataFrame:
+    return stats.most_connected_partners(registry_from_tables(spark, source_dir), n)
