@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import dossier, quality, requests, search, stats
+from firmlake.operators import approx, dossier, partner_graph, quality, requests, search, stats
+from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
 from firmlake.sources.extracts import read_extract_table
 
@@ -233,3 +234,34 @@ def partners_by_role(spark, source_dir) -> DataFrame:
 
 def most_connected_partners(spark, source_dir, n=100) -> DataFrame:
     return stats.most_connected_partners(registry_from_tables(spark, source_dir), n)
+
+
+# Approximate statistics and the partner graph ---------------------------------
+
+
+def approx_distinct_partners_by_state(spark, source_dir) -> DataFrame:
+    return approx.approx_distinct_partners_by_state(registry_from_tables(spark, source_dir))
+
+
+def approx_capital_quantiles_by_legal_nature(spark, source_dir) -> DataFrame:
+    return approx.approx_capital_quantiles_by_legal_nature(registry_from_tables(spark, source_dir))
+
+
+def approx_top_trade_names(spark, source_dir, n=20) -> DataFrame:
+    return approx.approx_top_trade_names(registry_from_tables(spark, source_dir), n)
+
+
+def companies_sharing_partners(spark, source_dir) -> DataFrame:
+    return partner_graph.companies_sharing_partners(registry_from_tables(spark, source_dir))
+
+
+def partner_linked_groups(spark, source_dir) -> DataFrame:
+    return partner_graph.partner_linked_groups(registry_from_tables(spark, source_dir))
+
+
+# Stored registry ------------------------------------------------------------------
+
+
+def registry_roundtrip(spark, source_dir) -> DataFrame:
+    """The companies table after a write to and read from a fresh snapshot folder."""
+    return ingest.registry_roundtrip(spark, source_dir)
