@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators import approx, dossier, partner_graph, quality, requests, search, stats
 from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
+from firmlake.sources import archives
 from firmlake.sources.extracts import read_extract_table
 
 
@@ -265,3 +266,17 @@ def partner_linked_groups(spark, source_dir) -> DataFrame:
 def registry_roundtrip(spark, source_dir) -> DataFrame:
     """The companies table after a write to and read from a fresh snapshot folder."""
     return ingest.registry_roundtrip(spark, source_dir)
+
+
+# Downloaded archives ----------------------------------------------------------
+
+
+def audit_archives(spark, source_dir) -> DataFrame:
+    """Status of every expected download archive in the ``archive_files`` table."""
+    files = read_extract_table(spark, source_dir, "archive_files")
+    return archives.audit_archives(files, archives.expected_archives())
+
+
+def archives_to_refetch(spark, source_dir) -> DataFrame:
+    files = read_extract_table(spark, source_dir, "archive_files")
+    return archives.archives_to_refetch(files, archives.expected_archives())
