@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import approx, dossier, partner_graph, quality, requests, search, stats
+from firmlake.operators import activity_model, approx, dossier, partner_graph, quality, requests, search, stats
 from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
 from firmlake.sources import archives
@@ -280,3 +280,8 @@ def audit_archives(spark, source_dir) -> DataFrame:
 def archives_to_refetch(spark, source_dir) -> DataFrame:
     files = read_extract_table(spark, source_dir, "archive_files")
     return archives.archives_to_refetch(files, archives.expected_archives())
+
+
+def activity_code_from_trade_name(spark, source_dir) -> DataFrame:
+    """Suggested main activity code for establishments whose code is missing or unknown."""
+    return activity_model.activity_code_from_trade_name(registry_from_tables(spark, source_dir))
