@@ -21,9 +21,11 @@ def ingest_registry(
     """Read, clean and store every lot (or the chosen ``lots``) of the six extracts.
 
     Nothing is de-duplicated or dropped. A row too short for its layout or an
-    unparseable share capital fails the job. Running it again after a stopped
-    run, or twice, leaves exactly the tables of one clean run, because each
-    table is replaced wholly. Returns (table, row_count) per stored table.
+    unparseable share capital fails the job before the snapshot is marked
+    complete, so readers keep the previous tables. Running it again after a
+    stopped run, or twice, leaves current exactly the tables of one clean
+    run, because every run stores a whole new snapshot. Returns
+    (table, row_count) per stored table.
     """
     reg = registry_from_files(spark, extract_dir, lots=lots, multi_line=multi_line)
     return write_registry(reg, registry_dir)

@@ -1,46 +1,78 @@
-"""The stored registry: six Parquet tables under one folder.
+"""The stored registry: six Parquet tables per snapshot under one folder.
 
-Writing replaces each table wholly (never appends), so rerunning an ingest
-after an interrupted one ends with exactly the new tables. Reading applies
-the fixed schema, so codes such as '0001' stay text.
+Each ingest writes a new snapshot folder ``snapshot=<run id>`` and, only
+after all six tables are written, a ``_complete`` marker table holding the
+run id. Readers take the newest complete snapshot. So a rerun after an
+interrupted ingest ends with exactly the new tables (the interrupted
+snapshot has no marker and is never read), readers never see a half-written
+set, and nothing already stored is deleted or appended to. Pruning old
+snapshots is left to the storage retention policy.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.plans.registry import Registry
 from firmlake.schema import TABLE_NAMES, TABLE_SCHEMAS
 
+MARKER = "_complete"
+
+
+def new_run_id() -> str:
+    """Sortable by time, unique across concurrent writers."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+
 
-def table_path(registry_dir: str, table: str) -> str:
-    return f"{registry_dir.rstrip('/')}/{table}"
+def snapshot_path(registry_dir: str, run_id: str) -> str:
+    return f"{registry_dir.rstrip('/')}/snapshot={run_id}"
+
+
+def table_path(snapshot_dir: str, table: str) -> str:
+    return f"{snapshot_dir.rstrip('/')}/{table}"
 
 
 def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
-    """Write the six tables, each replacing its previous content.
+    """Store the six tables as a new snapshot and mark it complete.
 
     Returns one row per table with the rows it now holds, counted from the
-    written files. Each table is replaced by its own job, so the set is not
-    atomic; readers needing a consistent set should read a fresh folder.
-    Entity tables are sorted by company id within each file so row-group
-    statistics let id lookups skip most of a file.
+    written files. Entity tables are sorted by company id within each file
+    so row-group statistics let id lookups skip most of a file.
     """
     spark = reg.companies.sparkSession
+    run_id = new_run_id()
+    snapshot = snapshot_path(registry_dir, run_id)
     counts = []
     for name, df in reg.tables().items():
         if "company_id" in df.columns:
             df = df.sortWithinPartitions("company_id")
-        df.write.mode("overwrite").parquet(table_path(registry_dir, name))
-        stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(registry_dir, name))
+        df.write.mode("errorifexists").parquet(table_path(snapshot, name))
+        stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
         counts.append((name, stored.count()))
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{snapshot}/{MARKER}"
+    )
     return spark.createDataFrame(counts, "table string, row_count bigint")
 
 
+def current_snapshot(spark: SparkSession, registry_dir: str) -> str:
+    """Folder of the newest snapshot whose tables were all written."""
+    markers = spark.read.schema("run_id string").parquet(f"{registry_dir.rstrip('/')}/snapshot=*/{MARKER}")
+    latest = markers.agg(F.max("run_id").alias("run_id")).first()["run_id"]
+    if latest is None:
+        raise FileNotFoundError(f"no complete registry snapshot under {registry_dir}")
+    return snapshot_path(registry_dir, latest)
+
+
 def read_registry(spark: SparkSession, registry_dir: str) -> Registry:
-    """Scan the stored tables with their fixed schemas."""
+    """Scan the current snapshot's tables with their fixed schemas."""
+    snapshot = current_snapshot(spark, registry_dir)
     tables = {
-        name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(registry_dir, name))
+        name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
         for name in TABLE_NAMES
     }
     return Registry(**tables)
