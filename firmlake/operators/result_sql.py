@@ -11,7 +11,7 @@ from importlib import resources
 from typing import Optional
 
 
-def reference_sql(job: str) -> Optional[str]:
+def result_sql(job: str) -> Optional[str]:
     """The SQL of ``job``, or None when its result is not fixed enough for SQL."""
     path = resources.files("firmlake.operators").joinpath(f"{job}.sql")
     if not path.is_file():

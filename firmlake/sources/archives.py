@@ -2,7 +2,7 @@
 
 Each archive must be a complete ZIP whose every member decompresses and
 matches its stored CRC-32. The check runs on executors as a vectorised
-pandas UDF over the archive bytes; only the per-file verdict comes back.
+pandas UDF over the archive bytes; only the per-file status comes back.
 """
 
 from __future__ import annotations

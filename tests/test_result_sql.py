@@ -1,18 +1,18 @@
-"""Every job that has reference SQL returns the same rows as that SQL."""
+"""Every job that has result SQL returns the same rows as that SQL."""
 
 import pytest
 
-from firmlake.operators.reference_sql import jobs_with_sql, reference_sql
+from firmlake.operators.result_sql import jobs_with_sql, result_sql
 from firmlake.plans import jobs
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
 
 
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_reference_sql(spark, job):
+def test_job_matches_result_sql(spark, job):
     source = f"{data_root()}/sf0.01"
     df = getattr(jobs, job)(spark, source)
-    cols, expected = duckdb_rows(source, reference_sql(job))
+    cols, expected = duckdb_rows(source, result_sql(job))
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     only_spark, only_duck = diff(got, expected)
