@@ -24,7 +24,8 @@ requests AS (
         SELECT r.request_id, c.*,
                row_number() OVER (PARTITION BY r.request_id ORDER BY c.company_id NULLS LAST, c.legal_name NULLS LAST, c.legal_nature_code NULLS LAST, c.legal_nature NULLS LAST) AS rn
         FROM requests r JOIN candidates c
-          ON (coalesce(r.tax_id, '') = '' OR c.company_id = left(regexp_replace(r.tax_id, '[^0-9]', '', 'g'), 8))
+          ON (coalesce(r.tax_id, '') = '' OR (length(regexp_replace(r.tax_id, '[^0-9]', '', 'g')) >= 8
+                                       AND c.company_id = left(regexp_replace(r.tax_id, '[^0-9]', '', 'g'), 8)))
       AND (coalesce(r.name, '') = '' OR c.legal_name ILIKE r.name || '%')
         WHERE r.action IS NULL OR r.action = 'search'
     ) WHERE rn <= 50
