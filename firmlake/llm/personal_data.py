@@ -183,6 +183,10 @@ def accepted_patterns(counts: dict[int, int]) -> list[int]:
     return accepted
 
 
+def _how_many(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def _written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -205,5 +209,5 @@ def personal_data(docs: DataFrame) -> DataFrame:
     patterns = found.select(F.explode("loose.pattern").alias("pattern")).groupBy("pattern").count()
     accepted = accepted_patterns({r["pattern"]: r["count"] for r in patterns.collect()})
     added = F.filter("loose", lambda s: s["pattern"].isin(accepted)) if accepted else F.slice("loose", 1, 0)
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(STRICT)]
+    counts = [_how_many("strict", kind).alias(f"n_{name}") for kind, name in enumerate(STRICT)]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("strict")), 256).alias("base_sha256"), _written(F.array_sort(F.concat("strict", added))).alias("spans"))
