@@ -19,7 +19,7 @@ TRIM_CHARACTERS = " \u00a0"
 # A share capital parses when, after commas become dots and outer spaces go,
 # it is an optional sign, digits, and optionally a dot and digits, with at
 # least one digit somewhere.
-CAPITAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+CAPITAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def trim_spaces(c: Column) -> Column:

@@ -28,13 +28,12 @@ from firmlake.plans.registry import Registry
 from firmlake.schema import BRANCH_KEY
 
 SMOOTHING = 1.0
-MIN_WORD_LENGTH = 2
 
 
 def words(trade_name) -> F.Column:
-    """Distinct words of a cleaned trade name: runs of letters or digits, two characters or more."""
+    """Distinct words of a cleaned trade name: runs of letters or digits."""
     parts = F.split(F.coalesce(trade_name, F.lit("")), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(parts, lambda w: F.length(w) >= MIN_WORD_LENGTH))
+    return F.array_distinct(F.filter(parts, lambda w: w != ""))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ Spark's size-checked broadcast.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame
@@ -165,17 +166,44 @@ def with_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def dossiers(reg: Registry) -> DataFrame:
-    """The dossier of every company: header, all distinct branches and named partners.
+def chosen_companies(reg: Registry, ids: DataFrame) -> Registry:
+    """The registry narrowed to the companies in ``ids`` (one ``company_id`` column).
 
-    Each child table is reduced to one array per company before it meets the
-    header, so the join never multiplies rows. Branches and partners whose id
-    has no company record appear nowhere; a company without children keeps
-    its row with empty lists.
+    NULL and '' choose nothing, repeated ids count once. Each table is narrowed
+    by a semi join before anything else happens to it, which Spark broadcasts
+    when the ids are few.
     """
-    headers = company_headers(reg)
+    wanted = ids.select("company_id").filter("company_id != ''").distinct()
+    return replace(
+        reg,
+        companies=reg.companies.join(wanted, on="company_id", how="left_semi"),
+        branches=reg.branches.join(wanted, on="company_id", how="left_semi"),
+        partners=reg.partners.join(wanted, on="company_id", how="left_semi"),
+    )
+
+
+def dossiers(
+    reg: Registry,
+    ids: Optional[DataFrame] = None,
+    state: Optional[str] = None,
+    municipality: Optional[str] = None,
+    status: Optional[str] = None,
+    activity: Optional[str] = None,
+) -> DataFrame:
+    """The dossier of every company: header, distinct branches and named partners.
+
+    With ``ids``, only of those companies. The filters narrow the branches and
+    their count; header and partners never depend on them, and a company
+    without a passing branch keeps its row. Each child table is reduced to one
+    array per company before it meets the header, so the join never multiplies
+    rows. Branches and partners whose id has no company record appear nowhere.
+    """
+    if ids is not None:
+        reg = chosen_companies(reg, ids)
+    branches = company_branches(reg, state, municipality, status, activity)
     out = (
-        headers.join(nest_branches(company_branches(reg)), on="company_id", how="left")
+        company_headers(reg)
+        .join(nest_branches(branches), on="company_id", how="left")
         .join(nest_partners(company_partners(reg)), on="company_id", how="left")
     )
     return with_counts(out).select(*HEADER_COLUMNS, "branches", "partners", "branch_count", "partner_count")

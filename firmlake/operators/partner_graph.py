@@ -75,7 +75,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.select("a").join(centres, on="a", how="left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, x: str = "x", y: str = "y", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Connected components of an undirected edge list, labelled by their smallest node.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
@@ -87,13 +87,12 @@ def connected_components(edges: DataFrame, x: str = "x", y: str = "y", max_round
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _oriented(edges, x, y).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
             leaves = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
             centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return leaves.unionByName(centres)
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def partner_linked_groups(reg: Registry, max_companies: int = MAX_COMPANIES_PER_NAME) -> DataFrame:

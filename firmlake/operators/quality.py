@@ -80,7 +80,7 @@ def capital_parse_failures(company_extract: DataFrame) -> DataFrame:
 
 
 def _is_digits(c, n: int):
-    return F.coalesce(c.rlike(f"^[0-9]{{{n}}}$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^[0-9]{{{n}}}\\z"), F.lit(False))
 
 
 def validate_extracts(company_extract: DataFrame, branch_extract: DataFrame, partner_extract: DataFrame) -> DataFrame:

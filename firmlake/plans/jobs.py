@@ -10,8 +10,20 @@ keyword parameters are the job's report settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from firmlake.operators import activity_model, approx, dossier, partner_graph, quality, requests, search, stats
+from pyspark.sql import functions as F
+
+from firmlake.operators import (
+    activity_model,
+    approx,
+    changes,
+    dossier,
+    establishments,
+    partner_graph,
+    quality,
+    requests,
+    search,
+    stats,
+)
 from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
 from firmlake.sources import archives
@@ -142,6 +154,28 @@ def dossiers(spark, source_dir) -> DataFrame:
     return dossier.dossiers(registry_from_tables(spark, source_dir))
 
 
+def chosen_company_dossiers(spark, source_dir, state=" sp", municipality="nova", status="02", activity=None) -> DataFrame:
+    """Dossiers of the companies that requests name as their target, under branch filters."""
+    ids = _requests(spark, source_dir).select(F.col("target_id").alias("company_id"))
+    return dossier.dossiers(registry_from_tables(spark, source_dir), ids, state, municipality, status, activity)
+
+
+def branch_dossier_by_tax_id(spark, source_dir) -> DataFrame:
+    """The establishment behind each full tax id that was typed."""
+    lookups = read_extract_table(spark, source_dir, "tax_id_lookups")
+    return establishments.branch_dossiers(registry_from_tables(spark, source_dir), lookups)
+
+
+def partner_companies(spark, source_dir) -> DataFrame:
+    return stats.partner_companies(registry_from_tables(spark, source_dir))
+
+
+def lot_changes(spark, source_dir) -> DataFrame:
+    """Company records that differ from one lot to the next, re-extracts included."""
+    extracts = read_extract_table(spark, source_dir, "company_extract")
+    return changes.lot_changes(extracts.unionByName(read_extract_table(spark, source_dir, "company_updates")))
+
+
 def dossier_counts(spark, source_dir) -> DataFrame:
     return dossier.dossier_counts(registry_from_tables(spark, source_dir))
 

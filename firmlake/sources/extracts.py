@@ -111,7 +111,7 @@ def positional_schema(width: int, corrupt: bool = True) -> T.StructType:
 
 def field_count(raw: "F.Column") -> "F.Column":
     """Number of ';'-separated fields in a raw record, quoted ';' not counted."""
-    unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(";"), F.lit(""))) + 1
 
 

@@ -21,6 +21,7 @@ from firmlake.plans.registry import Registry
 from firmlake.schema import TABLE_NAMES, TABLE_SCHEMAS
 
 MARKER = "_complete"
+MARKER_SCHEMA = "run_id string, completed_ns long"
 
 
 def new_run_id() -> str:
@@ -40,8 +41,9 @@ def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
     """Store the six tables as a new snapshot and mark it complete.
 
     Returns one row per table with the rows it now holds, counted from the
-    written files. Entity tables are sorted by company id within each file
-    so row-group statistics let id lookups skip most of a file.
+    written files. Entity tables are dealt out by ranges of the company id, so
+    one large lot is cleaned and written by several tasks and an id lookup
+    opens few files.
     """
     spark = reg.companies.sparkSession
     run_id = new_run_id()
@@ -49,20 +51,22 @@ def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
     counts = []
     for name, df in reg.tables().items():
         if "company_id" in df.columns:
-            df = df.sortWithinPartitions("company_id")
+            keys = [k for k in ("company_id", "branch_no") if k in df.columns]
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         df.write.mode("errorifexists").parquet(table_path(snapshot, name))
         stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
         counts.append((name, stored.count()))
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("errorifexists").parquet(
+    done = [(run_id, time.time_ns())]
+    spark.createDataFrame(done, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{snapshot}/{MARKER}"
     )
     return spark.createDataFrame(counts, "table string, row_count bigint")
 
 
 def current_snapshot(spark: SparkSession, registry_dir: str) -> str:
-    """Folder of the newest snapshot whose tables were all written."""
-    markers = spark.read.schema("run_id string").parquet(f"{registry_dir.rstrip('/')}/snapshot=*/{MARKER}")
-    latest = markers.agg(F.max("run_id").alias("run_id")).first()["run_id"]
+    """Folder of the snapshot that was completed last, whenever its load started."""
+    markers = spark.read.schema(MARKER_SCHEMA).parquet(f"{registry_dir.rstrip('/')}/snapshot=*/{MARKER}")
+    latest = markers.agg(F.max_by("run_id", F.struct("completed_ns", "run_id")).alias("run_id")).first()["run_id"]
     if latest is None:
         raise FileNotFoundError(f"no complete registry snapshot under {registry_dir}")
     return snapshot_path(registry_dir, latest)

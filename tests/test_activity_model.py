@@ -13,7 +13,7 @@ from tests.conftest import data_root
 
 
 def _words(name):
-    return sorted({w for w in re.split(r"[^\w]+|_", name or "") if len(w) >= 2})
+    return sorted({w for w in re.split(r"[^\w]+|_", name or "") if w})
 
 
 def _brute_force(train_rows, names, alpha=1.0):
