@@ -141,7 +141,8 @@ def read_documents(spark: SparkSession, folder: str, index: DataFrame) -> DataFr
     """The documents in some rows of a folder's index; a damaged or foreign file raises an error."""
     shards = spark.read.parquet(f"{folder}/index").groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = shards.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    # Stored, the one row per file has a known size, and joining it moves no ids.
+    bases = stored(shards.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")), "token-file-starts")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _folder(folder)
