@@ -37,8 +37,6 @@ STEPS = 4
 
 _DIMS = range(5)
 _GROUP = ["lang", "source"]
-#: Working column, named so as not to meet those of the documents.
-_KEY = "quality_rules_key"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,18 +75,21 @@ def repeated_words(hashes: Column) -> Column:
     return _let(hashes, lambda h: F.when(F.size(h) >= WINDOW_WORDS, _let(windows(h), count)).otherwise(F.lit(0).cast("long")))
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
+def with_statistics(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """(doc_id, lang, source) and the counts that the rules use, from whole texts.
 
     Null texts count as empty. ``n_dup_lines`` are lines with a word that
-    equal an earlier line.
+    equal an earlier line. With ``whole_rows`` each row also carries the
+    document as it came, in the struct ``document``.
     """
+    carried = ["document"] if whole_rows else []
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (
-        docs.select("doc_id", "lang", "source", text.alias("text"))
+        docs.select("doc_id", "lang", "source", text.alias("text"), *([F.struct("*").alias("document")] if whole_rows else []))
         .select("*", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
         .select(
+            *carried,
             "doc_id",
             "lang",
             "source",
@@ -170,7 +171,7 @@ def core_estimates(vectors: DataFrame) -> DataFrame:
     return estimates.join(best, "cell").filter("start = best.start").drop("start", "best", "volume")
 
 
-def judged_documents(docs: DataFrame) -> DataFrame:
+def judged_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Every document's counts and verdict.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. A document
@@ -179,11 +180,12 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     core of its language and source is not ``kept``. Languages and sources of
     under 200 documents are judged as one group, and no distance is taken
     where even that has under 50. Returns one row per input row; null texts
-    count as empty, null languages and sources as values of their own.
+    count as empty, null languages and sources as values of their own. With
+    ``whole_rows`` the struct ``document`` holds the row as it came.
     """
     few = F.col("n_words") < FEWEST_WORDS
     repeats = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    counted = with_statistics(docs).withColumn("base_failed", few | repeats)
+    counted = with_statistics(docs, whole_rows).withColumn("base_failed", few | repeats)
     counted = stored(counted.withColumns({f"x{i}": x for i, x in enumerate(_vector())}), "quality-statistics")
 
     name = F.to_json(F.struct(*_GROUP))
@@ -196,7 +198,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
 
     estimates = stored(core_estimates(vectors), "quality-estimates")
     far = _with_distance(placed.filter("cell is not null"), estimates, ["cell"])
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *(["document"] if whole_rows else [])]
     near = far.select(*columns, "distance").unionByName(placed.filter("cell is null").select(*columns, F.lit(0.0).alias("distance")))
     return near.withColumn("kept", ~F.col("base_failed") & (F.col("distance") < FARTHEST))
 
@@ -204,14 +206,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, columns as they came.
 
-    Rows that share a ``doc_id`` are told apart by their text, so each stands
-    for itself.
+    Whole rows are stored beside their statistics, so verdicts need no join
+    that would move every text.
     """
-    verdicts = judged_documents(docs.withColumn("doc_id", _row_key()))
-    rejected = stored(verdicts.filter("not kept").select(F.col("doc_id").alias(_KEY)).distinct(), "quality-rejected")
-    return docs.withColumn(_KEY, _row_key()).join(rejected, _KEY, "left_anti").select(*docs.columns)
-
-
-def _row_key() -> Column:
-    """A row's identity by content, for joining a verdict back to whole rows."""
-    return F.xxhash64("doc_id", "text", "lang", "source")
+    return judged_documents(docs, whole_rows=True).filter("kept").select("document.*")
