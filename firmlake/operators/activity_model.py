@@ -23,11 +23,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.text import clean_text
 from firmlake.operators.lookups import first_descriptions, known_codes
 from firmlake.plans.registry import Registry
 from firmlake.schema import BRANCH_KEY
 
 SMOOTHING = 1.0
+# Companies are dealt into this many parts when suggestions are tested.
+TEST_PARTS = 4
 
 
 def words(trade_name) -> F.Column:
@@ -139,3 +142,33 @@ def activity_code_from_trade_name(reg: Registry, smoothing: float = SMOOTHING) -
         .join(names, on="suggested_code", how="left")
         .select(*BRANCH_KEY, "trade_name", "activity_code", "suggested_code", "suggested_activity", "shared_words")
     )
+
+
+def suggestion_accuracy(filings: DataFrame, activities: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """How often each activity code is suggested, and rightly, for filings not learned from.
+
+    Companies are dealt into parts by a hash of their id, and each part's
+    filings get suggestions from a model of the other parts, so no filing of
+    the same company plays a role. Filings without a name or a known code
+    aren't tested.
+    """
+    named = filings.select(
+        F.pmod(F.xxhash64("company_id"), F.lit(TEST_PARTS)).alias("part"),
+        clean_text(F.col("trade_name")).alias("trade_name"),
+        clean_text(F.col("activity_code"), upper=False).alias("activity_code"),
+    ).filter("trade_name != ''")
+    labelled = named.join(known_codes(activities, "activity_code"), on="activity_code", how="left_semi")
+    counted = labelled.groupBy("part", "trade_name", "activity_code").agg(F.count(F.lit(1)).alias("filings"))
+    tested = None
+    for part in range(TEST_PARTS):
+        model = train(labelled.filter(F.col("part") != part))
+        held_out = counted.filter(F.col("part") == part)
+        judged = held_out.join(predict(model, held_out, smoothing).select("trade_name", "suggested_code"), on="trade_name")
+        tested = judged if tested is None else tested.unionByName(judged)
+    right = F.col("activity_code") == F.col("suggested_code")
+    sides = F.array(
+        F.struct(F.col("activity_code"), F.col("filings").alias("labelled"), F.lit(0).cast("long").alias("suggested"), F.when(right, F.col("filings")).otherwise(0).alias("correct")),
+        F.struct(F.col("suggested_code").alias("activity_code"), F.lit(0).cast("long").alias("labelled"), F.col("filings").alias("suggested"), F.lit(0).cast("long").alias("correct")),
+    )
+    totals = [F.sum(c).alias(c) for c in ("labelled", "suggested", "correct")]
+    return tested.select(F.inline(sides)).groupBy("activity_code").agg(*totals)

@@ -7,7 +7,7 @@ stored tables exactly as they arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import blank_to_null, clean_text, parse_decimal_comma
@@ -28,10 +28,9 @@ def load_companies(raw: DataFrame, keep_lot: bool = False) -> DataFrame:
     )
 
 
-def load_branches(raw: DataFrame, keep_lot: bool = False) -> DataFrame:
-    """Clean establishment records down to the nine fields the registry keeps."""
-    extra = [F.col("lot")] if keep_lot else []
-    return raw.select(
+def branch_fields() -> list[Column]:
+    """The nine fields of an establishment that the registry keeps, cleaned."""
+    return [
         F.col("company_id"),
         F.col("branch_no"),
         F.col("check_digits"),
@@ -41,8 +40,13 @@ def load_branches(raw: DataFrame, keep_lot: bool = False) -> DataFrame:
         clean_text(F.col("district")).alias("district"),
         clean_text(F.col("state")).alias("state"),
         clean_text(F.col("municipality_code")).alias("municipality_code"),
-        *extra,
-    )
+    ]
+
+
+def load_branches(raw: DataFrame, keep_lot: bool = False) -> DataFrame:
+    """Clean establishment records down to the nine fields the registry keeps."""
+    extra = [F.col("lot")] if keep_lot else []
+    return raw.select(*branch_fields(), *extra)
 
 
 def load_partners(raw: DataFrame, keep_lot: bool = False) -> DataFrame:

@@ -18,8 +18,11 @@ from firmlake.operators import (
     changes,
     dossier,
     establishments,
+    id_repair,
+    owners,
     partner_graph,
     quality,
+    register,
     requests,
     search,
     stats,
@@ -27,7 +30,9 @@ from firmlake.operators import (
 from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
 from firmlake.sources import archives
+from firmlake.session import fresh_dir
 from firmlake.sources.extracts import read_extract_table
+from firmlake.sources.registry_store import replace_table
 
 
 def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,3 +324,44 @@ def archives_to_refetch(spark, source_dir) -> DataFrame:
 def activity_code_from_trade_name(spark, source_dir) -> DataFrame:
     """Suggested main activity code for establishments whose code is missing or unknown."""
     return activity_model.activity_code_from_trade_name(registry_from_tables(spark, source_dir))
+
+
+def activity_suggestion_accuracy(spark, source_dir) -> DataFrame:
+    """How often suggested codes are right on new filings, per code."""
+    filings = read_extract_table(spark, source_dir, "branch_filings")
+    return activity_model.suggestion_accuracy(filings, read_extract_table(spark, source_dir, "activity_codes"))
+
+
+# Establishments, each once --------------------------------------------------------
+
+
+def establishment_register(spark, source_dir, table_dir=None) -> DataFrame:
+    """Publish the wide table of all establishments and return its new content.
+
+    ``table_dir`` defaults to a new folder under the work folder.
+    """
+    names = ("branch_extract", "company_extract", "activity_codes", "municipality_codes", "legal_nature_codes")
+    rows = register.establishment_register(*[read_extract_table(spark, source_dir, name) for name in names])
+    return replace_table(rows, table_dir or fresh_dir(spark, "establishment-register"))
+
+
+def branch_stock_by_month(spark, source_dir) -> DataFrame:
+    return register.branch_stock_by_month(read_extract_table(spark, source_dir, "branch_extract"))
+
+
+def activity_pairs(spark, source_dir) -> DataFrame:
+    return register.activity_pairs(read_extract_table(spark, source_dir, "branch_extract"))
+
+
+def repair_branch_ids(spark, source_dir, table_dir=None) -> DataFrame:
+    """Store the cleaned establishments with repaired ids, and report all ids that aren't valid.
+
+    ``table_dir`` defaults to a new folder under the work folder.
+    """
+    branches = read_extract_table(spark, source_dir, "branch_extract")
+    replace_table(id_repair.repaired_branches(branches), table_dir or fresh_dir(spark, "repaired-branches"))
+    return id_repair.unsound_branch_ids(branches, read_extract_table(spark, source_dir, "company_extract"))
+
+
+def company_owners(spark, source_dir) -> DataFrame:
+    return owners.company_owners(read_extract_table(spark, source_dir, "partner_extract"))

@@ -56,11 +56,33 @@ def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(table_path(snapshot, name))
         stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
         counts.append((name, stored.count()))
+    _mark_complete(spark, snapshot, run_id)
+    return spark.createDataFrame(counts, "table string, row_count bigint")
+
+
+def _mark_complete(spark: SparkSession, snapshot: str, run_id: str) -> None:
     done = [(run_id, time.time_ns())]
     spark.createDataFrame(done, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{snapshot}/{MARKER}"
     )
-    return spark.createDataFrame(counts, "table string, row_count bigint")
+
+
+def replace_table(df: DataFrame, table_dir: str) -> DataFrame:
+    """Store ``df`` as the table's new content and read it back.
+
+    Like the registry, the table is a series of snapshots: the new one takes
+    the place of the last once it is whole, and nothing is deleted.
+    """
+    run_id = new_run_id()
+    snapshot = snapshot_path(table_dir, run_id)
+    df.write.mode("errorifexists").parquet(table_path(snapshot, "rows"))
+    _mark_complete(df.sparkSession, snapshot, run_id)
+    return read_table(df.sparkSession, table_dir)
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current content of a table that ``replace_table`` stored."""
+    return spark.read.parquet(table_path(current_snapshot(spark, table_dir), "rows"))
 
 
 def current_snapshot(spark: SparkSession, registry_dir: str) -> str:
