@@ -45,9 +45,10 @@ class WordCachingEncoder:
         plain = {p for p in needed if p.isascii() and p.removeprefix(" ").isalpha()}
         for piece in plain:
             self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece.replace(" ", _SPACE))])
-        feed = self._encode_whole(["\n"])[0]
-        self.pieces["\n"] = feed
-        others = list(needed - plain - {"\n"})
+        # Between line feeds, these would run together with them.
+        feed, space = self._encode_whole(["\n", " "])
+        self.pieces |= {"": b"", "\n": feed, " ": space}
+        others = list(needed - plain - {"", "\n", " "})
         for k in range(0, len(others), 500):
             some = others[k : k + 500]
             ids = np.frombuffer(self._encode_whole(["\n".join(some)])[0], "<u4")
