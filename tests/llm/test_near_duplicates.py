@@ -53,6 +53,17 @@ def test_a_large_group_of_unequal_copies_is_whole(spark, monkeypatch):
     assert found(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
+def test_texts_that_share_a_template_are_grouped_alike_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 8)
+    rng = random.Random(5)
+    template = words(rng, 154)
+    # Own parts of 12 to 40 words put pairs on both sides of 75%, and some texts share a second part.
+    seconds = [words(rng, 30) for _ in range(12)]
+    rows = [(k, f"{template} {words(rng, rng.randint(12, 40))}") for k in range(120)]
+    rows += [(200 + k, f"{template} {seconds[k % 12]} {words(rng, rng.randint(18, 30))}") for k in range(60)]
+    assert found(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert found(near_duplicate_groups(docs)) == brute_force([(r.doc_id, r.text) for r in docs.collect()])
