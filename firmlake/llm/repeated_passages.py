@@ -1,11 +1,11 @@
 """Passages that occur in several documents, by content-defined chunks.
 
-A gear hash rolls over each text's bytes, and a chunk ends where the hash is
-smaller than at every place near by. The cut depends on a few dozen bytes
-around it and on nothing else, so an insertion moves only the chunks it
-touches, and a passage copied into another text is cut alike there. Chunks with
-equal digests in different documents are repeats; neighbouring ones join into
-passages.
+Each pair of neighbouring words has a hash, and a chunk begins at the smallest
+hash of every few consecutive pairs (winnowing: Schleimer, Wilkerson and Aiken,
+SIGMOD 2003). Two texts that share a run of words choose the same places in it,
+from the smallest of its first window to that of its last, so a long enough run
+always holds whole chunks. Chunks with equal digests in different documents are
+repeats; neighbouring ones join into passages.
 """
 
 from __future__ import annotations
@@ -19,48 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.tables import stored, text_slices
-from firmlake.llm.words import NOT_SPACE, mix, text_bytes
+from firmlake.llm.words import NOT_SPACE, run_hashes, span_hashes, text_bytes, word_spans
 
-#: Bytes that the rolling hash covers, and on each side of a cut none hashes lower.
-HASHED_BYTES, CLEARANCE = 16, 24
-#: Fewest words of a repeated passage. The two chunks at a passage's ends also
-#: hold other text, so a shared run of 50 words shows as about 30.
+#: A chunk begins in every so many consecutive pairs of words.
+WINDOW_PAIRS = 16
+#: Fewest words of a repeated passage. A shared run loses less than a window at
+#: each end, whose chunks also hold other text, so 50 words show as 18 or more.
 FEWEST_WORDS = 16
 
-#: The gear: a random number for each byte; zero for the padding between texts.
-_GEAR = mix(np.arange(256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint32)
-_GEAR[0] = 0
 _CHUNKS = "doc_id long, text_id long, digest binary, start int, end int, first_word int, last_word int"
 
 
-def _rolled(data: np.ndarray) -> np.ndarray:
-    """The gear hash ``h = 2 * h + gear[byte]`` over the last bytes up to each place."""
-    h, reach = _GEAR[data], 1
-    while reach < HASHED_BYTES:
-        h[reach:] += h[:-reach].copy() << np.uint32(reach)
-        reach *= 2
-    return mix(h.astype(np.uint64)).astype(np.uint32)
-
-
-def _lowest(h: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of ``width`` values from each place on."""
-    out, reach = h.copy(), 1
-    while reach < width:
-        step = min(reach, width - reach)
-        out[:-step] = np.minimum(out[:-step], out[step:])
-        reach += step
-    return out
-
-
 def cut_places(data: np.ndarray) -> np.ndarray:
-    """Places in one text's bytes where a chunk ends and the next begins."""
-    if len(data) <= 2 * CLEARANCE:
+    """Places in one text's bytes where a chunk ends and the next begins, all at starts of words."""
+    starts, ends = word_spans(data, np.array([0, len(data)]), NOT_SPACE)
+    pairs = run_hashes(span_hashes(data, starts, ends), 2) if len(starts) > WINDOW_PAIRS else np.zeros(0, np.uint64)
+    if not len(pairs):
         return np.zeros(0, np.int64)
-    h = _rolled(data)
-    low = _lowest(h, CLEARANCE)
-    middle = h[CLEARANCE:-CLEARANCE]
-    before, after = low[: len(middle)], low[CLEARANCE + 1 :][: len(middle)]
-    return np.flatnonzero((middle < before) & (middle < after)) + CLEARANCE + 1
+    # Of equal hashes the last counts, whatever comes before the window.
+    windows = np.lib.stride_tricks.sliding_window_view(pairs[::-1], WINDOW_PAIRS)
+    places = starts[np.unique(len(pairs) - 1 - (np.arange(len(windows)) + windows.argmin(axis=1)))]
+    return places[places > 0]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,17 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
             assert texts[r.doc_id][p.start : p.end] in texts[r.doc_id ^ 1]
 
 
+def test_no_passage_of_51_short_words_is_missed(spark):
+    rng = random.Random(11)
+    short = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    rows = []
+    for k in range(3000):
+        shared = short(51)
+        rows += [(2 * k + j, f"{short(rng.randint(1, 40))} {shared} {short(rng.randint(1, 40))}") for j in (0, 1)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == list(range(6000))
+
+
 def test_an_insertion_moves_only_chunks_near_by():
     rng = random.Random(9)
     text = words(rng, 400).encode()
