@@ -74,7 +74,8 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the words of each document that lie in a window of its candidate items."""
     for batch in text_slices(batches):
         words, first = word_hashes(batch.column("text"), LETTERS_AND_DIGITS)
-        hits, n_items, digests = [], [], []
+        hits, n_items, digests, nameless = [], [], [], []
+        ids = batch.column("doc_id")
         for row, items in enumerate(batch.column("items").to_pylist()):
             own = words[first[row] : first[row + 1]]
             hit = np.zeros(len(own) + 1, np.int64)
@@ -95,9 +96,10 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         np.add.at(hit, at + length, -1)
             hits.append(int((np.cumsum(hit) > 0).sum()))
             n_items.append(len(held))
+            nameless.append(hashlib.sha256(batch.column("text")[row].as_py().encode()).hexdigest() if held and not ids[row].is_valid else None)
             digests.append(hashlib.sha256(",".join(sorted(i or "" for i in held)).encode()).hexdigest())
-        columns = [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(hits, pa.int64()), pa.array(n_items, pa.int64()), pa.array(digests)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
+        columns = [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(hits, pa.int64()), pa.array(n_items, pa.int64()), pa.array(digests), pa.array(nameless, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "text_sha256"])
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,6 +119,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts have no words and match nothing. Items repeated in
     full count once; one id with several texts counts once per text.
     """
+    return _overlap(docs, benchmark).drop("text_sha256")
+
+
+def _overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``benchmark_overlap`` with ``text_sha256``, which names matching texts that have no ``doc_id``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
 
@@ -132,15 +139,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     candidates = stored(shared.withColumnRenamed("doc_id", "held_by"), "benchmark-candidates")
 
     compared = docs.join(candidates, docs.doc_id.eqNullSafe(candidates.held_by), "left").select("doc_id", "text", "items")
-    result = compared.mapInArrow(_extended, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string")
+    result = compared.mapInArrow(_extended, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, text_sha256 string")
     return result.withColumn("contaminated", (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, columns as they came.
 
-    All rows under a ``doc_id`` go if one of them is contaminated.
+    All rows under a ``doc_id`` go if one of them is contaminated; rows with
+    a null ``doc_id`` are each judged by their own text.
     """
-    found = benchmark_overlap(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("contaminated_id")).distinct()
+    found = _overlap(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("contaminated_id"), "text_sha256").distinct()
     found = stored(found, "benchmark-contaminated")
-    return docs.join(found, docs.doc_id.eqNullSafe(found.contaminated_id), "left_anti")
+    own = F.when(docs.doc_id.isNull(), F.sha2(docs.text.cast("string").cast("binary"), 256))
+    return docs.join(found, docs.doc_id.eqNullSafe(found.contaminated_id) & own.eqNullSafe(found.text_sha256), "left_anti")

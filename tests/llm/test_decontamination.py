@@ -52,3 +52,12 @@ def test_odd_rows_and_stage(spark):
     assert clean.count() == docs.count() - 1
     assert without_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert benchmark_overlap(docs.limit(0), benchmark).count() == 0
+
+
+def test_documents_without_ids_are_judged_one_by_one(spark):
+    rng = random.Random(12)
+    item = words(rng, 20)
+    rows = [(None, item), (None, words(rng, 40)), (None, words(rng, 40)), (None, None), (1, item), (2, words(rng, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_contaminated(docs, spark.createDataFrame([("q", item)], "item_id string, text string"))
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([*rows[1:4], rows[5]], key=repr)
