@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import (
     decontamination,
+    lexical_search,
     main_text,
     mixing,
     near_duplicates,
@@ -21,14 +22,17 @@ from firmlake.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    subwords,
     token_files,
     url_rules,
+    whitening,
 )
 from firmlake.session import fresh_dir
 
 #: One fold of three is never trained on.
 FOLDS, HELD_OUT_FOLD = 3, 1
 TOKENIZER_NAME = "byte_bpe_50k.json"
+PIECES_NAME = "piece_bpe_32k.model"
 #: Site rules of the page crawl: which hosts and sections are wanted.
 SITE_RULES = (
     ("allow", "org/"),
@@ -118,6 +122,27 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
 
 
+def subword_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and digest of the text they decode to.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_NAME)
+    encoded = subwords.encoded_documents(_table(spark, source_dir, "documents"), model_file)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the leading uncorrelated components."""
+    return whitening.whitened(_table(spark, source_dir, "embeddings"))
+
+
+def documents_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents closest in words to every benchmark item."""
+    return lexical_search.best_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Pipeline stage: drop what the quality rules reject."""
     return quality_rules.kept_documents(docs)
