@@ -23,8 +23,8 @@ from firmlake.llm.words import NOT_SPACE, mix, run_hashes, span_hashes, text_byt
 
 FEATURES = 1 << 18
 SHAPE_RUN = 3
-#: The linear model is fitted on about this many examples of each class,
-#: picked by a hash of their text. Class counts cover all examples.
+#: The model is fitted on at most this many labelled documents of each class,
+#: picked by a hash of their id.
 EXAMPLES_PER_CLASS = 4000
 SMOOTHING, COST, EPOCHS = 1.0, 1.0, 15
 
@@ -53,21 +53,10 @@ def indicators(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(np.concatenate([h[a : max(a, b - n + 1)] for n, h in runs])) for a, b in zip(first[:-1], first[1:])]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each class hold each feature; -1 counts the texts themselves."""
-    counts, texts = np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)
-    for batch in text_slices(batches):
-        for label, found in zip(batch.column("label").to_pylist(), indicators(batch.column("text"))):
-            counts[label, found] += 1
-            texts[label] += 1
-    held = np.flatnonzero(counts.sum(axis=0))
-    columns = [np.append(held, -1), *(np.append(counts[c, held], texts[c]) for c in (0, 1))]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "bad", "good"])
-
-
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(indicators(batch.column("text")), pa.list_(pa.int64()))], ["label", "features"])
+        features = pa.array([x.astype(np.int32) for x in indicators(batch.column("text"))], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), features], ["doc_id", "label", "features"])
 
 
 @dataclass(frozen=True)
@@ -106,26 +95,35 @@ def fit_linear(sets: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, s
     return QualityModel(ratios.astype(np.float32), weights.astype(np.float32), bias)
 
 
-def train(examples: DataFrame) -> QualityModel:
-    """A model from (text, label), label 1 for good and 0 for bad; other labels are ignored.
-
-    Counts are summed on executors over all examples; the driver receives one
-    row per feature, and the features of the bounded sample. Without examples
-    of both classes every text gets the same score.
-    """
-    examples = examples.select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
-    counts = examples.mapInArrow(_counted, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    table = counts.toArrow()
-    feature, by_class = table["feature"].to_numpy(), np.stack([table["bad"].to_numpy(), table["good"].to_numpy()])
-    texts = by_class[:, feature == -1].sum(axis=1)
+def log_count_ratios(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is in good texts than in bad ones, as a logarithm."""
     held = np.full((2, FEATURES), SMOOTHING)
-    held[:, feature[feature >= 0]] += by_class[:, feature >= 0]
+    for label in (0, 1):
+        of_class = [s for s, x in zip(sets, labels) if x == label]
+        held[label] += np.bincount(np.concatenate(of_class), minlength=FEATURES)
     held /= held.sum(axis=1, keepdims=True)
-    share = [min(1.0, EXAMPLES_PER_CLASS / max(int(n), 1)) for n in texts]
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    sample = examples.filter(place < F.when(F.col("label") == 1, share[1]).otherwise(share[0])).mapInArrow(_listed, "label int, features array<long>").toArrow()
-    sets = [np.array(x, np.int64) for x in sample["features"].to_pylist()]
-    return fit_linear(sets, sample["label"].to_numpy(), np.log(held[1] / held[0]))
+    return np.log(held[1] / held[0])
+
+
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, label), label 1 for good and 0 for bad.
+
+    The examples are chosen from the labels alone, at most
+    ``EXAMPLES_PER_CLASS`` ids of each class, so their ids can be sent to every
+    task and no text is moved. Rows with other labels or null ids, and null
+    texts, are left out; of several texts under one id, one counts. Without
+    examples of both classes every text gets the score 0.5.
+    """
+    usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label")).filter("doc_id is not null").distinct()
+    of_class = lambda k: usable.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_CLASS)
+    chosen = F.broadcast(of_class(0).unionByName(of_class(1)))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("text is not null")
+    listed = texts.join(chosen, "doc_id").mapInArrow(_listed, "doc_id long, label int, features array<int>")
+    sample = listed.groupBy("doc_id", "label").agg(F.max("features").alias("features")).orderBy("doc_id", "label").toArrow()
+    sets, classes = [np.array(x, np.int64) for x in sample["features"].to_pylist()], sample["label"].to_numpy()
+    if len(set(classes.tolist())) < 2:
+        return QualityModel(np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32), 0.0)
+    return fit_linear(sets, classes, log_count_ratios(sets, classes))
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -56,7 +56,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels of two folds in three."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.train(docs.filter(~_held_out()).join(labels, "doc_id"))
+    model = quality_classifier.train(docs, labels.filter(~_held_out()))
     scores = quality_classifier.scored(docs, model)
     return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
