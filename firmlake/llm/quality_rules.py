@@ -4,7 +4,8 @@ Each text becomes a short vector of transformed statistics. For every language
 and source, the minimum-covariance-determinant estimate finds the centre and
 spread of the most concentrated three quarters of the vectors, so that junk
 can't widen what counts as normal; documents far from it by Mahalanobis
-distance are rejected. Everything is a DataFrame expression: concentration
+distance are rejected. The fewer documents a group has, the more its estimate
+leans on that of its language. Everything is a DataFrame expression: concentration
 steps are aggregates over all documents, and a covariance is solved column by
 column on one row per group.
 """
@@ -31,12 +32,15 @@ FARTHEST = 30.0
 #: Least spread of each statistic, so that a group without any symbols doesn't
 #: reject its first one. Repetition comes by whole lines, so it gets more room.
 LEAST_SPREAD = (0.05, 0.05, 0.05, 0.1, 0.1)
-#: Groups of fewer documents are judged together, and so few in all not by distance.
-SMALL_GROUP, TOO_FEW = 200, 50
+#: With this many documents, a group's own estimate and its language's count alike.
+EVEN_GROUP = 100
 STEPS = 4
 
 _DIMS = range(5)
-_GROUP = ["lang", "source"]
+#: What estimates are made for, widest first: all documents, languages, and their sources.
+_LEVELS = ([], ["lang"], ["lang", "source"])
+_MEANS = [f"m{i}" for i in _DIMS]
+_PRODUCTS = [(i, j) for i in _DIMS for j in range(i + 1)]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -118,26 +122,26 @@ def _vector() -> list[Column]:
     ]
 
 
-def _solved(moments: DataFrame, factor: float) -> DataFrame:
-    """Centre and LDL' factors (``m``, ``l``, ``d``) of each group's covariance from its moments."""
+def _solved(moments: DataFrame) -> DataFrame:
+    """Adds the LDL' factors (``l``, ``d``) of each covariance and their ``volume``."""
     out = moments
     for j in _DIMS:
-        inner = lambda i: F.col(f"c{i}{j}") * factor - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") * F.col(f"d{k}") for k in range(j)), F.lit(0.0))
+        inner = lambda i: F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") * F.col(f"d{k}") for k in range(j)), F.lit(0.0))
         pivot = F.greatest(inner(j), F.lit(0.0)) + LEAST_SPREAD[j] ** 2
         out = out.withColumn(f"d{j}", pivot).withColumns({f"l{i}{j}": inner(i) / F.col(f"d{j}") for i in _DIMS if i > j})
-    return out.withColumn("volume", reduce(lambda a, b: a * b, [F.col(f"d{j}") for j in _DIMS])).drop(*[f"c{i}{j}" for i in _DIMS for j in _DIMS])
+    return out.withColumn("volume", reduce(lambda a, b: a * b, [F.col(f"d{j}") for j in _DIMS]))
 
 
-def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean and covariance of the vectors of each group."""
+def _moments(rows: DataFrame, keys: list[str], factor: float = 1.0) -> DataFrame:
+    """Mean and covariance of the vectors of each group, the latter times ``factor``."""
     means = [F.avg(f"x{i}").alias(f"m{i}") for i in _DIMS]
-    products = [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in _DIMS for j in range(i + 1)]
+    products = [(F.covar_pop(f"x{i}", f"x{j}") * factor).alias(f"c{i}{j}") for i, j in _PRODUCTS]
     return rows.groupBy(*keys).agg(*means, *products)
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+def _with_distance(rows: DataFrame, estimates: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Each row's squared Mahalanobis distance from its group's estimate, by forward substitution."""
-    out = rows.join(estimates, keys)
+    out = rows.join(estimates, keys, how)
     for i in _DIMS:
         out = out.withColumn(f"y{i}", F.col(f"x{i}") - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0)))
     distance = sum((F.col(f"y{i}") ** 2 / F.col(f"d{i}") for i in _DIMS), F.lit(0.0))
@@ -150,25 +154,65 @@ def core_estimates(vectors: DataFrame) -> DataFrame:
     Two starts, the medians with the middle half's width and the plain
     mean and covariance, are each concentrated: the nearest three quarters of
     the cell's vectors give the next estimate, which never has a larger
-    determinant. The smaller one at the end is returned.
+    determinant. The one with the smaller determinant at the end is returned,
+    as means ``m`` and covariances ``c``.
     """
     quartiles = vectors.groupBy("cell").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in _DIMS])
     width = lambda i: ((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.349) ** 2
     middle = quartiles.select(
         "cell",
         *[F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in _DIMS],
-        *[(width(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in _DIMS for j in range(i + 1)],
+        *[(width(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PRODUCTS],
     )
     starts = middle.withColumn("start", F.lit(0)).unionByName(_moments(vectors, ["cell"]).withColumn("start", F.lit(1)))
-    estimates = stored(_solved(starts, 1.0), "quality-estimates")
+    estimates = stored(_solved(starts), "quality-estimates")
     keys = ["cell", "start"]
     for _ in range(STEPS):
         far = _with_distance(vectors, estimates, ["cell"])
         edge = far.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         core = far.join(edge, keys).filter("distance <= edge")
-        estimates = stored(_solved(_moments(core, keys), CORE_FACTOR), "quality-estimates")
+        estimates = stored(_solved(_moments(core, keys, CORE_FACTOR)), "quality-estimates")
     best = estimates.groupBy("cell").agg(F.min(F.struct("volume", "start")).alias("best"))
-    return estimates.join(best, "cell").filter("start = best.start").drop("start", "best", "volume")
+    columns = [*_MEANS, *[f"c{i}{j}" for i, j in _PRODUCTS]]
+    return estimates.join(best, "cell").filter("start = best.start").select("cell", *columns)
+
+
+def _leaning(own: DataFrame, wider: DataFrame, move_centre: bool) -> DataFrame:
+    """Estimates that lean on the wider ones named in ``within``, the more the fewer ``members`` they have.
+
+    If the centre moves, the covariance is that of the mixture of both, so the
+    distance between their centres counts as spread.
+    """
+    to = wider.select(F.col("cell").alias("within"), *[F.col(c).alias(f"w_{c}") for c in wider.columns if c[0] in "mc" and c[1:].isdigit()])
+    w = F.lit(float(EVEN_GROUP)) / (F.col("members") + EVEN_GROUP)
+    apart = lambda i: F.col(f"m{i}") - F.col(f"w_m{i}")
+    spread = lambda i, j: w * (1 - w) * apart(i) * apart(j) if move_centre else F.lit(0.0)
+    return own.join(to, "within").select(
+        "cell",
+        *[(F.col(f"m{i}") - (w * apart(i) if move_centre else F.lit(0.0))).alias(f"m{i}") for i in _DIMS],
+        *[((1 - w) * F.col(f"c{i}{j}") + w * F.col(f"w_c{i}{j}") + spread(i, j)).alias(f"c{i}{j}") for i, j in _PRODUCTS],
+    )
+
+
+def group_estimates(vectors: DataFrame) -> DataFrame:
+    """Centre and spread of each language and source of (lang, source, x0 ... x4), by ``cell``.
+
+    A language keeps its own centre, but its spread leans on that of all
+    documents; a source's centre and spread lean on its language's. One rule
+    holds for groups of every size.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), _cell(k).alias("cell"), _cell(max(k - 1, 0)).alias("within")) for k in range(3)])).alias("at")
+    placed = vectors.select(cells, *[f"x{i}" for i in _DIMS]).select("at.*", *[f"x{i}" for i in _DIMS])
+    members = placed.groupBy("level", "cell", "within").agg(F.count(F.lit(1)).alias("members"))
+    found = stored(core_estimates(placed).join(members, "cell"), "quality-estimates")
+    of_level = lambda k: found.filter(F.col("level") == k)
+    languages = _leaning(of_level(1), of_level(0), move_centre=False)
+    return _leaning(of_level(2), languages, move_centre=True)
+
+
+def _cell(level: int) -> Column:
+    """Name of a row's group at a level; null values have names of their own."""
+    return F.to_json(F.struct(F.lit(level).alias("level"), *_LEVELS[level]))
 
 
 def judged_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
@@ -177,10 +221,9 @@ def judged_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. A document
     fails outright (``base_failed``) with under 10 words, or with over 20% of
     its words in repeated 5-word windows. Of the others, one too far from the
-    core of its language and source is not ``kept``. Languages and sources of
-    under 200 documents are judged as one group, and no distance is taken
-    where even that has under 50. Returns one row per input row; null texts
-    count as empty, null languages and sources as values of their own. With
+    core of its language and source is not ``kept``. Returns one row per input
+    row; null texts count as empty, null languages and sources as values of
+    their own. ``distance`` is null where all of a group fails outright. With
     ``whole_rows`` the struct ``document`` holds the row as it came.
     """
     few = F.col("n_words") < FEWEST_WORDS
@@ -188,19 +231,11 @@ def judged_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     counted = with_statistics(docs, whole_rows).withColumn("base_failed", few | repeats)
     counted = stored(counted.withColumns({f"x{i}": x for i, x in enumerate(_vector())}), "quality-statistics")
 
-    name = F.to_json(F.struct(*_GROUP))
-    sizes = counted.filter("not base_failed").groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("members"))
-    cells = sizes.select("name", F.when(F.col("members") >= SMALL_GROUP, F.col("name")).otherwise("").alias("cell"), "members")
-    wide = cells.groupBy("cell").agg(F.sum("members").alias("cell_members"))
-    cells = stored(cells.join(wide, "cell").filter(F.col("cell_members") >= TOO_FEW).select("name", "cell"), "quality-cells")
-    placed = counted.withColumn("name", name).join(cells, "name", "left")
-    vectors = stored(placed.filter("not base_failed and cell is not null").select("cell", *[f"x{i}" for i in _DIMS]), "quality-vectors")
-
-    estimates = stored(core_estimates(vectors), "quality-estimates")
-    far = _with_distance(placed.filter("cell is not null"), estimates, ["cell"])
+    vectors = counted.filter("not base_failed").select("lang", "source", *[f"x{i}" for i in _DIMS])
+    estimates = stored(_solved(group_estimates(vectors)), "quality-estimates")
+    far = _with_distance(counted.withColumn("cell", _cell(2)), estimates, ["cell"], "left")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *(["document"] if whole_rows else [])]
-    near = far.select(*columns, "distance").unionByName(placed.filter("cell is null").select(*columns, F.lit(0.0).alias("distance")))
-    return near.withColumn("kept", ~F.col("base_failed") & (F.col("distance") < FARTHEST))
+    return far.select(*columns, "distance", (~F.col("base_failed") & F.coalesce(F.col("distance") < FARTHEST, F.lit(False))).alias("kept"))
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
