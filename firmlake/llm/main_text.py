@@ -21,15 +21,21 @@ from pyspark.sql import DataFrame
 
 from firmlake.llm.tables import text_slices
 
+#: A tag's attributes up to its end; quotes count only where a value begins.
+_ATTRIBUTES = r"""(?:[^>=]|=(?:\s*(?:"[^"]*"|'[^']*'))?+)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    rf"|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>"
     r"|<(?P<raw>script|style|title|template|noscript|svg|math|iframe|object|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|aria-label|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
+#: Class names that say what stands beside an element, not what it is.
+_ABOUT_OTHERS = re.compile(r"(?:^|[_-])(?:has|no|not|with|without)[_-]")
+
 #: Elements that don't interrupt a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -54,6 +60,10 @@ UNWANTED = frozenset(
 )
 
 
+#: Flow below this is rounding.
+_NOTHING = 1e-9
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element; ``group`` is the one that stands for a leaf's neighbourhood."""
@@ -77,11 +87,14 @@ class _Block:
 
 def _element_evidence(tag: str, attributes: str, inherited: float) -> float:
     """How much an element speaks for content (above zero) or boilerplate, given what it stands in."""
+    if tag in ("html", "body"):
+        return inherited
     names: set[str] = set()
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = value.strip("\"'").lower()
         if name.lower() in ("class", "id", "role"):
-            names.update(re.split(r"[\s_]+", value), re.split(r"[\s_-]+", value))
+            own = [word for word in value.split() if not _ABOUT_OTHERS.search(word)]
+            names.update(own, *(re.split("_+", word) for word in own), *(re.split("[_-]+", word) for word in own))
         elif name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true") or re.search(r"display\s*:\s*none", value):
             return -8.0
     if tag in OUTSIDE or names & UNWANTED or (tag == "header" and inherited <= 0):
@@ -156,8 +169,9 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """Which nodes stay with the source after the maximum flow.
 
     A positive score is a node's capacity from the source, a negative one to
-    the sink. Shortest augmenting paths run from nodes with supply left to
-    nodes with demand left; what the remaining supply can reach is content.
+    the sink. Each phase measures how far nodes are from any demand that is
+    left, then lets all supply flow down along shortest ways (Dinic's method).
+    What the remaining supply can reach is content.
     """
     left = list(scores)
     to: list[int] = []
@@ -169,29 +183,68 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
         to += [b, a]
         room += [capacity, capacity]
     while True:
-        came: dict[int, int] = {k: -1 for k, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            for edge in out[queue.popleft()]:
+        distance = _distances([k for k, s in enumerate(left) if s < -_NOTHING], to, room, out)
+        supplied = [k for k, s in enumerate(left) if s > _NOTHING and distance[k] >= 0]
+        if not supplied:
+            break
+        tried = [0] * len(out)
+        for start in supplied:
+            _flow_down(start, left, distance, tried, to, room, out)
+    reached = {k for k, s in enumerate(left) if s > _NOTHING}
+    queue = list(reached)
+    while queue:
+        for edge in out[queue.pop()]:
+            if room[edge] > _NOTHING and to[edge] not in reached:
+                reached.add(to[edge])
+                queue.append(to[edge])
+    return [k in reached for k in range(len(scores))]
+
+
+def _distances(ends: list[int], to: list[int], room: list[float], out: list[list[int]]) -> list[int]:
+    """Each node's fewest open edges to any of ``ends``, or -1."""
+    distance = [-1] * len(out)
+    for k in ends:
+        distance[k] = 0
+    queue = deque(ends)
+    while queue:
+        node = queue.popleft()
+        for edge in out[node]:
+            if distance[to[edge]] < 0 and room[edge ^ 1] > _NOTHING:
+                distance[to[edge]] = distance[node] + 1
+                queue.append(to[edge])
+    return distance
+
+
+def _flow_down(start: int, left: list[float], distance: list[int], tried: list[int], to: list[int], room: list[float], out: list[list[int]]) -> None:
+    """Send a node's supply to demands, each edge one step nearer; ``tried`` counts each node's useless edges."""
+    path: list[int] = []
+    node = start
+    while left[start] > _NOTHING:
+        if distance[node] == 0 and left[node] < -_NOTHING:
+            flow = min([left[start], -left[node], *(room[edge] for edge in path)])
+            left[start] -= flow
+            left[node] += flow
+            for edge in path:
+                room[edge] -= flow
+                room[edge ^ 1] += flow
+            closed = next((k for k, edge in enumerate(path) if room[edge] <= _NOTHING), len(path))
+            if closed < len(path):
+                node = to[path[closed] ^ 1]
+                del path[closed:]
+            continue
+        edges = out[node]
+        while tried[node] < len(edges):
+            edge = edges[tried[node]]
+            if room[edge] > _NOTHING and distance[node] > 0 and distance[to[edge]] == distance[node] - 1:
+                path.append(edge)
                 node = to[edge]
-                if room[edge] > 1e-9 and node not in came:
-                    came[node] = edge
-                    if left[node] < -1e-9:
-                        end = node
-                        break
-                    queue.append(node)
-        if end < 0:
-            return [k in came for k in range(len(scores))]
-        path, node = [], end
-        while came[node] >= 0:
-            path.append(came[node])
-            node = to[came[node] ^ 1]
-        flow = min(left[node], -left[end], *(room[edge] for edge in path))
-        left[node] -= flow
-        left[end] += flow
-        for edge in path:
-            room[edge] -= flow
-            room[edge ^ 1] += flow
+                break
+            tried[node] += 1
+        else:
+            if not path:
+                return
+            node = to[path.pop() ^ 1]
+            tried[node] += 1
 
 
 def extract(page: str) -> str:

@@ -1,7 +1,10 @@
 import random
 import re
+import time
 from itertools import product
 
+import pytest
+
 from firmlake.llm.main_text import extract, main_text, minimum_cut
 from firmlake.llm.url_rules import Rule, RuleIndex, address_rule, host_and_path, host_word_rule, judged_urls
 
@@ -20,6 +23,30 @@ def test_article_without_its_surroundings():
     assert extract("<nav><a>menu</a></nav>") == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "with-header", "has-navigation", "page-with-ads", "home menu-open footer"])
+def test_body_classes_say_nothing_about_the_article(name):
+    assert extract(PAGE.replace("<body>", f'<body class="{name}">')) == extract(PAGE)
+    wrapped = PAGE.replace("<body>", f'<body><div class="{name}">')
+    assert extract(wrapped) == ("" if "footer" in name else extract(PAGE))
+
+
+def test_odd_tags_take_no_text():
+    article = "<p>One sentence of the article.</p>{}<p>Another sentence that ends here.</p>"
+    both = "One sentence of the article. Another sentence that ends here."
+    for tag in ("<svg width=1 />", "<math/>", "<svg><path d='M0'/></svg>", "<a href=it's>", "<img alt=don't src=x>", "<img alt='a > b'>", "<hr title='never closed>"):
+        assert extract(article.format(tag)) == both
+    assert extract("<p " + 'a="b" ' * 3000) == ""
+
+
+def test_large_pages_take_seconds():
+    rng = random.Random(15)
+    items = ["<li><a href='/x'>a link to read</a></li>", "<p>Short words.</p>", "<p>" + "A longer sentence of text. " * 5 + "</p>", "<div>tag</div>"]
+    page = "".join(rng.choice(items) for _ in range(70_000))
+    began = time.process_time()
+    assert len(page) > 3_500_000 and extract(page)
+    assert time.process_time() - began < 30
+
+
 def test_minimum_cut_equals_trying_all_labels():
     rng = random.Random(13)
     for _ in range(200):
