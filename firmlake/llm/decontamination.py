@@ -125,17 +125,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``benchmark_overlap`` with ``text_sha256``, which names matching texts that have no ``doc_id``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null").distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "text", F.col("item_id").isNull()))
 
-    mapper, schema = _fingerprinted([], "struct<item_id string, text string>", own_span=True)
-    printed = stored(items.select(F.struct("item_id", "text").alias("id"), "text").mapInArrow(mapper, schema), "benchmark-prints")
+    mapper, schema = _fingerprinted([], "long", own_span=True)
+    printed = stored(items.select(F.col("item").alias("id"), "text").mapInArrow(mapper, schema), "benchmark-prints")
     lengths = printed.filter("n_words > 0").select(F.least("n_words", F.lit(SPAN_WORDS)).alias("n")).distinct()
     spans = sorted(int(r.n) for r in lengths.collect())
-    tests = stored(printed.select("id", F.explode("prints").alias("print")), "benchmark-prints")
+    tests = stored(printed.select(F.col("id").alias("item"), F.explode("prints").alias("print")), "benchmark-prints")
 
     mapper, schema = _fingerprinted(spans, "long", own_span=False)
     own = docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(mapper, schema).select(F.col("id").alias("doc_id"), F.explode("prints").alias("print"))
-    shared = own.join(tests, "print").groupBy("doc_id").agg(F.collect_set("id").cast(_ITEMS).alias("items"))
+    # Texts of items are only fetched for the documents that may hold them.
+    pairs = own.join(tests, "print").select("doc_id", "item").distinct()
+    shared = pairs.join(items, "item").groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "text")).cast(_ITEMS).alias("items"))
     candidates = stored(shared.withColumnRenamed("doc_id", "held_by"), "benchmark-candidates")
 
     compared = docs.join(candidates, docs.doc_id.eqNullSafe(candidates.held_by), "left").select("doc_id", "text", "items")

@@ -61,3 +61,12 @@ def test_documents_without_ids_are_judged_one_by_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = without_contaminated(docs, spark.createDataFrame([("q", item)], "item_id string, text string"))
     assert sorted(map(tuple, left.collect()), key=repr) == sorted([*rows[1:4], rows[5]], key=repr)
+
+
+def test_an_item_of_100000_words(spark):
+    rng = random.Random(13)
+    item = words(rng, 100_000)
+    part = " ".join(item.split()[70_000:70_020])
+    docs = spark.createDataFrame([(1, f"{words(rng, 30)} {part}"), (2, words(rng, 30))], "doc_id long, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame([("long", item)], "item_id string, text string"))
+    assert sorted((r.doc_id, r.contaminated, r.n_hit >= 20) for r in found.collect()) == [(1, True, True), (2, False, False)]
