@@ -1,11 +1,12 @@
 """Passages that occur in several documents, by content-defined chunks.
 
-Each pair of neighbouring words has a hash, and a chunk begins at the smallest
-hash of every few consecutive pairs (winnowing: Schleimer, Wilkerson and Aiken,
-SIGMOD 2003). Two texts that share a run of words choose the same places in it,
-from the smallest of its first window to that of its last, so a long enough run
-always holds whole chunks. Chunks with equal digests in different documents are
-repeats; neighbouring ones join into passages.
+A gear hash rolls over each text (Xia et al., "FastCDC", USENIX ATC 2016):
+every byte shifts it and adds a random number, so its low bits depend on the
+last few bytes alone. A chunk begins at the word with the smallest hash of
+every few consecutive ones. Two texts that share a run of words choose the same
+places in it, so a long enough run always holds whole chunks, and an insertion
+moves none but those around it. Chunks with equal digests in different
+documents are repeats; neighbouring ones join into passages.
 """
 
 from __future__ import annotations
@@ -19,27 +20,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.tables import stored, text_slices
-from firmlake.llm.words import NOT_SPACE, run_hashes, span_hashes, text_bytes, word_spans
+from firmlake.llm.words import NOT_SPACE, text_bytes, word_spans
 
-#: A chunk begins in every so many consecutive pairs of words.
-WINDOW_PAIRS = 16
+#: A chunk begins in every so many consecutive words.
+WINDOW_WORDS = 15
+#: Bits of the gear hash that are compared, and so the bytes that they depend on.
+GEAR_BITS = 16
 #: Fewest words of a repeated passage. A shared run loses less than a window at
-#: each end, whose chunks also hold other text, so 50 words show as 18 or more.
+#: each end, whose chunks also hold other text, so 50 words show as 16 or more.
 FEWEST_WORDS = 16
 
+_GEAR = np.random.default_rng(0).integers(0, 1 << GEAR_BITS, 256, np.uint32)
+
 _CHUNKS = "doc_id long, text_id long, digest binary, start int, end int, first_word int, last_word int"
 
 
+def gear_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rolling hash that the bytes before each place leave; places are above ``GEAR_BITS``."""
+    total = np.zeros(len(places), np.uint32)
+    for shift in range(GEAR_BITS):
+        total += _GEAR[data[places - 1 - shift]] << np.uint32(shift)
+    return total & np.uint32((1 << GEAR_BITS) - 1)
+
+
 def cut_places(data: np.ndarray) -> np.ndarray:
     """Places in one text's bytes where a chunk ends and the next begins, all at starts of words."""
-    starts, ends = word_spans(data, np.array([0, len(data)]), NOT_SPACE)
-    pairs = run_hashes(span_hashes(data, starts, ends), 2) if len(starts) > WINDOW_PAIRS else np.zeros(0, np.uint64)
-    if not len(pairs):
+    starts, _ = word_spans(data, np.array([0, len(data)]), NOT_SPACE)
+    starts = starts[starts > GEAR_BITS]
+    if len(starts) < WINDOW_WORDS:
         return np.zeros(0, np.int64)
     # Of equal hashes the last counts, whatever comes before the window.
-    windows = np.lib.stride_tricks.sliding_window_view(pairs[::-1], WINDOW_PAIRS)
-    places = starts[np.unique(len(pairs) - 1 - (np.arange(len(windows)) + windows.argmin(axis=1)))]
-    return places[places > 0]
+    windows = np.lib.stride_tricks.sliding_window_view(gear_hashes(data, starts)[::-1], WINDOW_WORDS)
+    return starts[np.unique(len(starts) - 1 - (np.arange(len(windows)) + windows.argmin(axis=1)))]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +102,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = stored(docs.mapInArrow(_chunks, _CHUNKS), "passage-chunks")
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = holders.filter("first_id != last_id").select("digest", "first_id")
+    # Stored, so that the join can spread a digest that very many documents hold.
+    repeated = stored(holders.filter("first_id != last_id").select("digest", "first_id"), "repeated-chunks")
     places = F.struct("start", "end", "first_word", "last_word", "first_id")
     found = chunks.join(repeated, "digest").groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set(places)).alias("chunks"))
     passages = found.select("doc_id", F.element_at(F.transform(F.array("chunks"), _joined), 1).alias("passages"))
