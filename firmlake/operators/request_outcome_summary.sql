@@ -22,7 +22,7 @@ requests AS (
     SELECT request_id, company_id, legal_name, legal_nature_code, legal_nature
     FROM (
         SELECT r.request_id, c.*,
-               row_number() OVER (PARTITION BY r.request_id ORDER BY c.company_id NULLS LAST, c.legal_name NULLS LAST, c.legal_nature_code NULLS LAST, c.legal_nature NULLS LAST) AS rn
+               row_number() OVER (PARTITION BY r.request_id ORDER BY lower(c.legal_name) NULLS LAST, c.company_id NULLS LAST, c.legal_name NULLS LAST, c.legal_nature_code NULLS LAST, c.legal_nature NULLS LAST) AS rn
         FROM requests r JOIN candidates c
           ON (coalesce(r.tax_id, '') = '' OR (length(regexp_replace(r.tax_id, '[^0-9]', '', 'g')) >= 8
                                        AND c.company_id = left(regexp_replace(r.tax_id, '[^0-9]', '', 'g'), 8)))

@@ -16,5 +16,5 @@ candidates AS (
 SELECT company_id, legal_name, legal_nature_code, legal_nature
 FROM candidates
 WHERE legal_name ILIKE 'padaria' || '%'
-ORDER BY company_id NULLS LAST, legal_name NULLS LAST, legal_nature_code NULLS LAST, legal_nature NULLS LAST
+ORDER BY lower(legal_name) NULLS LAST, company_id NULLS LAST, legal_name NULLS LAST, legal_nature_code NULLS LAST, legal_nature NULLS LAST
 LIMIT 50

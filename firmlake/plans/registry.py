@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.cleaning import load_branches, load_companies, load_lookup, load_partners
+from firmlake.operators.name_index import NameIndex, write_name_index
+from firmlake.session import fresh_dir
 from firmlake.sources.extracts import (
     LAYOUTS,
     extract_glob,
@@ -29,7 +31,10 @@ EXTRACT_TABLES = {
 
 @dataclass(frozen=True)
 class Registry:
-    """Cleaned companies, branches and partners plus the three code lookups."""
+    """Cleaned companies, branches and partners plus the three code lookups.
+
+    ``names`` is an index of the companies' names, if one is stored.
+    """
 
     companies: DataFrame
     branches: DataFrame
@@ -37,6 +42,7 @@ class Registry:
     activities: DataFrame
     municipalities: DataFrame
     legal_natures: DataFrame
+    names: Optional[NameIndex] = None
 
     def tables(self) -> dict:
         return {
@@ -49,6 +55,16 @@ class Registry:
         }
 
 
+def with_names(reg: Registry) -> Registry:
+    """The registry with an index of its companies' names; one is written if there is none.
+
+    Call it once before several batches of searches, so that they share it.
+    """
+    if reg.names:
+        return reg
+    return replace(reg, names=write_name_index(reg.companies, fresh_dir(reg.companies.sparkSession, "company-names")))
+
+
 def _lot_filter(df: DataFrame, lots: Optional[Iterable[int]]) -> DataFrame:
     if lots is None:
         return df
