@@ -114,6 +114,12 @@ def _term_fragments(terms: DataFrame) -> DataFrame:
     return piece.select("term", "pattern", "piece", at.alias("at")).select("term", "pattern", F.substring("piece", F.col("at"), F.lit(FRAGMENT)).alias("fragment")).distinct()
 
 
+def _matches_pattern() -> Column:
+    """LIKE compiles a pattern for every row, so terms with nothing but one leading '%' are looked for as text."""
+    rest = F.substring(F.col("term"), 2, 1 << 20)
+    return F.when(F.startswith(F.col("term"), F.lit("%")) & ~rest.rlike("[%_]"), F.contains(F.col("name_key"), rest)).otherwise(F.like(F.col("name_key"), F.col("pattern")))
+
+
 def wildcard_matches(index: NameIndex, terms: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` companies, by name, that match each ``term`` with '%' or '_' in it.
 
@@ -137,7 +143,7 @@ def wildcard_matches(index: NameIndex, terms: DataFrame, limit: int) -> DataFram
     asked = asked.select("term", "pattern", "fragment", "gram", F.explode(F.sequence(F.lit(0), F.col("keys") - 1)).alias("key"))
     # A name that holds the fragment several times counts at the first place.
     first_place = F.expr("locate(fragment, name_key)")
-    rows = spread.join(asked, ["gram", "key"]).filter((first_place == F.col("at")) & F.like(F.col("name_key"), F.col("pattern")))
+    rows = spread.join(asked, ["gram", "key"]).filter((first_place == F.col("at")) & _matches_pattern())
     columns = ["term", "name_key", *COMPANY_COLUMNS]
 
     length = index.rows.withColumn("length", F.length("name_key"))

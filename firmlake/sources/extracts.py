@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firmlake.sources.records import records, text_lines
+
 
 @dataclass(frozen=True)
 class ExtractLayout:
@@ -132,19 +134,20 @@ def read_extract(
 
     Lots are passed as several paths (or a glob) and are concatenated without
     de-duplication. Returns the layout's columns by name. ``multi_line`` keeps
-    quoted line breaks inside a record; it makes each file one task, so pass
-    False for files known to hold none. A row with fewer fields than the
-    layout uses fails the job; wider rows keep their first fields.
+    quoted line breaks inside a record. Large files are parsed by several tasks
+    either way; only files that do hold such breaks have their lines shuffled.
+    Pass False for files known to hold none, which saves the look for them. A
+    row with fewer fields than the layout uses fails the job; wider rows keep
+    their first fields.
     """
     width = max(width or file_width(spark, paths, multi_line), layout.min_width)
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .schema(positional_schema(width))
-        .csv(_as_list(paths))
-    )
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    lines = text_lines(spark, _as_list(paths), CSV_OPTIONS["encoding"]) if multi_line else None
+    if lines is None or lines.filter("turn = 1").isEmpty():
+        raw = spark.read.options(**options).schema(positional_schema(width)).csv(_as_list(paths))
+    else:
+        fields = F.from_csv("record", positional_schema(width).simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options | {"multiLine": "true"})
+        raw = records(lines).select(fields.alias("fields")).select("fields.*")
     record = F.col(CORRUPT_COLUMN)
     too_short = record.isNotNull() & (field_count(record) < layout.min_width)
     first = min(layout.positions, key=layout.positions.get)
