@@ -1,12 +1,12 @@
-"""The stored registry: six Parquet tables per snapshot under one folder.
-
-Each ingest writes a new snapshot folder ``snapshot=<run id>`` and, only
-after all six tables are written, a ``_complete`` marker table holding the
-run id. Readers take the newest complete snapshot. So a rerun after an
-interrupted ingest ends with exactly the new tables (the interrupted
-snapshot has no marker and is never read), readers never see a half-written
-set, and nothing already stored is deleted or appended to. Pruning old
-snapshots is left to the storage retention policy.
+"""The stored registry: six Parquet tables per load under one folder.
+
+A load writes its tables to a folder of its own in the shared work folder, and
+moves that folder into the registry only when all of it is written. So a
+stopped load leaves nothing in the registry, whatever it got to; readers never
+see half a load; and a rerun ends with exactly the new tables. Each load is a
+``snapshot=<run id>`` folder with a ``_complete`` table that says when it was
+finished, and readers take the newest. Nothing stored is overwritten or
+deleted; pruning old snapshots is left to the storage retention policy.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.name_index import read_name_index, write_name_index
 from firmlake.plans.registry import Registry
 from firmlake.schema import TABLE_NAMES, TABLE_SCHEMAS
+from firmlake.session import fresh_dir
 
 MARKER = "_complete"
 MARKER_SCHEMA = "run_id string, completed_ns long"
+NAMES = "company_names"
 
 
 def new_run_id() -> str:
@@ -38,33 +41,39 @@ def table_path(snapshot_dir: str, table: str) -> str:
 
 
 def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
-    """Store the six tables as a new snapshot and mark it complete.
+    """Store the six tables, and an index of company names, as a new snapshot.
 
     Returns one row per table with the rows it now holds, counted from the
     written files. Entity tables are dealt out by ranges of the company id, so
-    one large lot is cleaned and written by several tasks and an id lookup
-    opens few files.
+    an id lookup opens few files. The registry must be on the file system of
+    ``spark.checkpoint.dir``, where the load is written first.
     """
     spark = reg.companies.sparkSession
-    run_id = new_run_id()
-    snapshot = snapshot_path(registry_dir, run_id)
+    load = fresh_dir(spark, "registry-load")
     counts = []
     for name, df in reg.tables().items():
         if "company_id" in df.columns:
             keys = [k for k in ("company_id", "branch_no") if k in df.columns]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        df.write.mode("errorifexists").parquet(table_path(snapshot, name))
-        stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
+        df.write.mode("errorifexists").parquet(table_path(load, name))
+        stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(load, name))
         counts.append((name, stored.count()))
-    _mark_complete(spark, snapshot, run_id)
+    write_name_index(spark.read.schema(TABLE_SCHEMAS["companies"]).parquet(table_path(load, "companies")), table_path(load, NAMES))
+    _publish(spark, load, registry_dir)
     return spark.createDataFrame(counts, "table string, row_count bigint")
 
 
-def _mark_complete(spark: SparkSession, snapshot: str, run_id: str) -> None:
+def _publish(spark: SparkSession, load: str, registry_dir: str) -> None:
+    """Mark a whole load complete and move its folder into the registry, in one step."""
+    run_id = new_run_id()
     done = [(run_id, time.time_ns())]
-    spark.createDataFrame(done, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-        f"{snapshot}/{MARKER}"
-    )
+    spark.createDataFrame(done, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{load}/{MARKER}")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = path(load), path(snapshot_path(registry_dir, run_id))
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"cannot move the finished load {load} to {target}")
 
 
 def replace_table(df: DataFrame, table_dir: str) -> DataFrame:
@@ -73,10 +82,9 @@ def replace_table(df: DataFrame, table_dir: str) -> DataFrame:
     Like the registry, the table is a series of snapshots: the new one takes
     the place of the last once it is whole, and nothing is deleted.
     """
-    run_id = new_run_id()
-    snapshot = snapshot_path(table_dir, run_id)
-    df.write.mode("errorifexists").parquet(table_path(snapshot, "rows"))
-    _mark_complete(df.sparkSession, snapshot, run_id)
+    load = fresh_dir(df.sparkSession, "table-load")
+    df.write.mode("errorifexists").parquet(table_path(load, "rows"))
+    _publish(df.sparkSession, load, table_dir)
     return read_table(df.sparkSession, table_dir)
 
 
@@ -101,4 +109,4 @@ def read_registry(spark: SparkSession, registry_dir: str) -> Registry:
         name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(snapshot, name))
         for name in TABLE_NAMES
     }
-    return Registry(**tables)
+    return Registry(**tables, names=read_name_index(spark, table_path(snapshot, NAMES)))
