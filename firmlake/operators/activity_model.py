@@ -29,8 +29,8 @@ from firmlake.plans.registry import Registry
 from firmlake.schema import BRANCH_KEY
 
 SMOOTHING = 1.0
-# Companies are dealt into this many parts when suggestions are tested.
-TEST_PARTS = 4
+# Stands for the number of known words when suggestions are tested, so that no tested name counts in it.
+TEST_VOCABULARY = 10_000
 
 
 def words(trade_name) -> F.Column:
@@ -144,27 +144,72 @@ def activity_code_from_trade_name(reg: Registry, smoothing: float = SMOOTHING) -
     )
 
 
+def _without_own(totals: DataFrame, own: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Totals less those of each row's own company, where something is left."""
+    own = own.select(*keys, *[F.col(c).alias(f"own_{c}") for c in columns])
+    left = [(F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in columns]
+    rest = [c for c in totals.columns if c not in columns]
+    return totals.join(own, on=keys, how="left").select(*rest, *left).filter(F.col(columns[0]) > 0)
+
+
+def suggestions_from_others(labelled: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """The code that all other companies' filings suggest for each (company_id, trade_name).
+
+    ``labelled`` has company_id, trade_name and activity_code. The model is
+    learned once; each company's own counts are taken off where they matter: in
+    the codes and words that it has itself. A code that it doesn't have scores
+    the same for all companies, so one small table ranks those by number of
+    words. Without filings of other companies nothing is suggested.
+    """
+    model = train(labelled)
+    own = labelled.select("company_id", "activity_code", words(F.col("trade_name")).alias("words"))
+    own_codes = own.groupBy("company_id", "activity_code").agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("words")).cast("long").alias("words_total"))
+    own_words = own.select("company_id", "activity_code", F.explode("words").alias("word")).groupBy("company_id", "word", "activity_code").agg(F.count(F.lit(1)).alias("n"))
+    base = F.log("docs") + F.col("n_words") * (math.log(smoothing) - F.log(F.col("words_total") + smoothing * TEST_VOCABULARY))
+    pick = lambda score, n: F.struct(score.alias("log_score"), n.cast("long").alias("shared_words"), F.col("activity_code"))
+
+    asked = labelled.select("company_id", "trade_name").distinct()
+    asked_words = asked.select("company_id", "trade_name", F.explode(words(F.col("trade_name"))).alias("word"))
+    counts = _without_own(asked_words.join(model.word_counts, "word"), own_words, ["company_id", "word", "activity_code"], ["n"])
+    known = counts.groupBy("company_id", "trade_name").agg(F.countDistinct("word").alias("n_words"))
+    sized = asked.join(known, ["company_id", "trade_name"], "left").fillna(0, ["n_words"])
+
+    bonus = F.sum(F.log(F.col("n") + smoothing) - math.log(smoothing)).alias("bonus")
+    shared = counts.groupBy("company_id", "trade_name", "activity_code").agg(F.count(F.lit(1)).alias("shared_words"), bonus)
+    shared = _without_own(shared.join(model.codes, "activity_code"), own_codes, ["company_id", "activity_code"], ["docs", "words_total"])
+    shared = shared.join(sized, ["company_id", "trade_name"]).select("company_id", "trade_name", pick(base + F.col("bonus"), F.col("shared_words")).alias("pick"))
+
+    of_company = _without_own(own_codes.select("company_id", "activity_code").join(model.codes, "activity_code"), own_codes, ["company_id", "activity_code"], ["docs", "words_total"])
+    of_company = sized.join(of_company, "company_id").select("company_id", "trade_name", pick(base, F.lit(0)).alias("pick"))
+
+    ranked = sized.select("n_words").distinct().join(model.codes.withColumn("n_words", F.explode(F.sequence(F.lit(0), F.lit(_most_words(sized))))), "n_words")
+    ranked = ranked.groupBy("n_words").agg(F.sort_array(F.collect_list(pick(base, F.lit(0))), asc=False).alias("ranked"))
+    had = own_codes.groupBy("company_id").agg(F.collect_list("activity_code").alias("had"))
+    foreign = F.get(F.filter("ranked", lambda x: ~F.array_contains("had", x["activity_code"])), F.lit(0))
+    others = sized.join(had, "company_id").join(ranked, "n_words").select("company_id", "trade_name", foreign.alias("pick")).filter("pick is not null")
+
+    best = shared.unionByName(of_company).unionByName(others).groupBy("company_id", "trade_name").agg(F.max("pick").alias("best"))
+    return best.select("company_id", "trade_name", F.col("best.activity_code").alias("suggested_code"))
+
+
+def _most_words(sized: DataFrame) -> int:
+    return sized.agg(F.max("n_words").alias("most")).first()["most"] or 0
+
+
 def suggestion_accuracy(filings: DataFrame, activities: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """How often each activity code is suggested, and rightly, for filings not learned from.
 
-    Companies are dealt into parts by a hash of their id, and each part's
-    filings get suggestions from a model of the other parts, so no filing of
-    the same company plays a role. Filings without a name or a known code
-    aren't tested.
+    Every filing with a name and a known code is tested; neither it nor other
+    filings of its company play a role in its suggestion.
     """
     named = filings.select(
-        F.pmod(F.xxhash64("company_id"), F.lit(TEST_PARTS)).alias("part"),
+        "company_id",
         clean_text(F.col("trade_name")).alias("trade_name"),
         clean_text(F.col("activity_code"), upper=False).alias("activity_code"),
     ).filter("trade_name != ''")
     labelled = named.join(known_codes(activities, "activity_code"), on="activity_code", how="left_semi")
-    counted = labelled.groupBy("part", "trade_name", "activity_code").agg(F.count(F.lit(1)).alias("filings"))
-    tested = None
-    for part in range(TEST_PARTS):
-        model = train(labelled.filter(F.col("part") != part))
-        held_out = counted.filter(F.col("part") == part)
-        judged = held_out.join(predict(model, held_out, smoothing).select("trade_name", "suggested_code"), on="trade_name")
-        tested = judged if tested is None else tested.unionByName(judged)
+    counted = labelled.groupBy("company_id", "trade_name", "activity_code").agg(F.count(F.lit(1)).alias("filings"))
+    tested = counted.join(suggestions_from_others(labelled, smoothing), on=["company_id", "trade_name"])
     right = F.col("activity_code") == F.col("suggested_code")
     sides = F.array(
         F.struct(F.col("activity_code"), F.col("filings").alias("labelled"), F.lit(0).cast("long").alias("suggested"), F.when(right, F.col("filings")).otherwise(0).alias("correct")),

@@ -20,18 +20,17 @@ def direct_owners(partner_extract: DataFrame) -> DataFrame:
 def company_owners(partner_extract: DataFrame) -> DataFrame:
     """Every owner of every company and the fewest holdings that lead to it.
 
-    Each round extends only the pairs found in the round before by one more
-    holding, and keeps those not seen yet, so circles end. There are as many
-    rounds as the longest such chain has holdings; each one's new pairs are
-    checkpointed.
+    The reach doubles in each round: owners at exactly the reach so far are
+    joined with their own owners up to it. So a chain of 1,000 holdings takes
+    ten rounds, circles end, and each round's new pairs are checkpointed.
     """
     ensure_checkpoint_dir(partner_extract.sparkSession)
-    direct = direct_owners(partner_extract).checkpoint()
-    onward = direct.select(F.col("company_id").alias("owner_id"), F.col("owner_id").alias("next_id"))
-    newest, steps = direct, 1
-    found = direct.withColumn("steps", F.lit(1))
-    while not newest.isEmpty():
-        further = newest.join(onward, "owner_id").filter("company_id != next_id").select("company_id", F.col("next_id").alias("owner_id")).distinct()
-        newest, steps = further.join(found, ["company_id", "owner_id"], "left_anti").checkpoint(), steps + 1
-        found = found.unionByName(newest.withColumn("steps", F.lit(steps)))
+    found = direct_owners(partner_extract).withColumn("steps", F.lit(1)).checkpoint()
+    reach = 1
+    while not (edge := found.filter(F.col("steps") == reach)).isEmpty():
+        onward = found.select(F.col("company_id").alias("owner_id"), F.col("owner_id").alias("next_id"), F.col("steps").alias("more"))
+        further = edge.join(onward, "owner_id").filter("company_id != next_id").groupBy("company_id", F.col("next_id").alias("owner_id"))
+        new = further.agg(F.min(F.col("steps") + F.col("more")).alias("steps")).join(found, ["company_id", "owner_id"], "left_anti").checkpoint()
+        found = found.unionByName(new)
+        reach *= 2
     return found

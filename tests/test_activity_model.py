@@ -1,12 +1,13 @@
 """Activity suggestions: same choice as a direct computation, and better than guessing."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from firmlake.operators.activity_model import predict, train
+from firmlake.operators.activity_model import TEST_VOCABULARY, predict, suggestion_accuracy, suggestions_from_others, train
 from firmlake.plans.registry import registry_from_tables
 from firmlake.operators.lookups import known_codes
 from tests.conftest import data_root
@@ -92,3 +93,38 @@ def test_every_unknown_establishment_gets_a_listed_code(spark):
     assert out.count() == unknown.count()
     listed = known_codes(reg.activities, "suggested_code")
     assert out.join(listed, on="suggested_code", how="left_anti").count() == 0
+
+
+def _suggested_alone(rows, company, name):
+    """Naive Bayes in plain Python, from the rows of all other companies."""
+    others = [(set(re.findall(r"\w+", n)), code) for c, n, code in rows if c != company]
+    scores = {}
+    known = {w for w in re.findall(r"\w+", name) if any(w in ws for ws, _ in others)}
+    for code in {code for _, code in others}:
+        docs = [ws for ws, c in others if c == code]
+        total = sum(map(len, docs)) + TEST_VOCABULARY
+        scores[code] = math.log(len(docs)) + sum(math.log(1 + sum(w in ws for ws in docs)) - math.log(total) for w in known)
+    return max(scores.values()), scores
+
+
+def test_accuracy_learns_from_all_other_companies(spark):
+    rng = random.Random(17)
+    hints = {"1": "PADARIA", "2": "PECAS", "3": "MERCADO", "4": "CLINICA"}  # made-up codes and names
+    rows = []
+    for _ in range(90):
+        code = rng.choice("1112234")
+        rows.append((f"{rng.randrange(30):08d}", " ".join([hints[code], *rng.sample(["BOM", "SUL", "SAO", "JOSE"], 2)]), code))
+    labelled = spark.createDataFrame(rows, "company_id string, trade_name string, activity_code string")
+    suggested = suggestions_from_others(labelled).collect()
+    assert len(suggested) == len({(c, n) for c, n, _ in rows})
+    for r in suggested:
+        best, scores = _suggested_alone(rows, r.company_id, r.trade_name)
+        assert scores[r.suggested_code] > best - 1e-9
+
+
+def test_accuracy_of_three_filings(spark):
+    filings = spark.createDataFrame([("1", "bakery a", "1"), ("2", " BAKERY b", "1 "), ("3", "shop", "2")], "company_id string, trade_name string, activity_code string")
+    codes = spark.createDataFrame([("1", "x"), ("2", "y")], "code string, description string")
+    found = {r.activity_code: r for r in suggestion_accuracy(filings, codes).collect()}
+    assert found["1"].labelled == 2 and found["2"].labelled == 1
+    assert sum(r.suggested for r in found.values()) == 3

@@ -89,3 +89,13 @@ def test_suggestions_are_tested_on_filings_of_other_companies(spark):
 def test_a_stored_table_has_only_its_new_content(spark, scratch_dir):
     replace_table(spark.range(3), scratch_dir)
     assert replace_table(spark.range(5), scratch_dir).count() == read_table(spark, scratch_dir).count() == 5
+
+
+def test_owners_along_a_long_chain_and_a_circle(spark):
+    holds = lambda k, owner: (f"{k:08d}", "1", f"{owner:08d}000100")
+    rows = [holds(k, k + 1) for k in range(45)] + [holds(100 + k, 100 + (k + 1) % 7) for k in range(7)]
+    found = company_owners(spark.createDataFrame(rows, "company_id string, partner_type string, partner_doc string")).collect()
+    chain = {(a, b): b - a for a in range(46) for b in range(a + 1, 46)}
+    circle = {(100 + a, 100 + b): (b - a) % 7 for a in range(7) for b in range(7) if a != b}
+    assert {(int(r.company_id), int(r.owner_id)): r.steps for r in found} == chain | circle
+    assert len(found) == len(chain) + len(circle)
