@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from firmlake.operators import dossier, search
 from firmlake.operators.requests import dossier_batch, resolve_requests
-from firmlake.plans.registry import registry_from_files
+from firmlake.plans.registry import registry_from_files, registry_from_tables
+from tests.conftest import data_root
 
 # Made-up registry rows for the test; unused positions are 'x' so a wrong offset shows.
 COMPANIES = [
@@ -187,3 +188,20 @@ def test_request_outcomes(spark, reg):
 
 def test_cap_keeps_fifty(spark, reg):
     assert search.search_companies(reg, limit=2).count() == 2
+
+
+def test_repeated_requests_share_one_view(spark):
+    """Each company is filtered once per distinct set of filters, and every request gets its own filters' branches."""
+    source = f"{data_root()}/sf0.01"
+    reg = registry_from_tables(spark, source)
+    sizes = reg.branches.join(reg.companies, "company_id", "left_semi").groupBy("company_id").count()
+    ids = [r["company_id"] for r in sizes.orderBy(F.desc("count"), "company_id").limit(2).collect()]
+    filters = [(None, None, None, None), ("", "", "", ""), (" sp ", None, None, None), ("SP", None, "02", ""), (None, "a%o", None, None)]
+    rows = [(k, None, None, *filters[k % 5], "dossier", ids[k % 2]) for k in range(60)]
+    requests = spark.createDataFrame(rows, "request_id long, tax_id string, name string, state string, municipality string, status string, activity string, action string, target_id string")
+    counts = {r["request_id"]: r["branch_count"] for r in dossier_batch(reg, requests).collect()}
+    assert len(counts) == 60
+    for k in range(10):
+        state, municipality, status, activity = filters[k % 5]
+        alone = dossier.company_branches(reg, state, municipality, status, activity).filter(F.col("company_id") == ids[k % 2]).count()
+        assert {counts[j] for j in range(k, 60, 10)} == {alone}
