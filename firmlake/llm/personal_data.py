@@ -108,12 +108,14 @@ def _unpacked(code: int) -> tuple[int, list[int], list[int]]:
 
 def candidate_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, pattern) of looser spans that touch no strict one and no earlier candidate."""
-    taken, out = [(s, e) for s, _, e in strict], []
+    taken, out = bytearray(len(text)), []
+    for start, _, end in strict:
+        taken[start:end] = b"\1" * (end - start)
     for kind, pattern in ((4, _SECRET), (5, _NUMBER)):
         for m in pattern.finditer(text):
             start, end, span = m.start(), m.end(), m[0]
             digits = len(_NOT_DIGIT.sub("", span))
-            if (kind == 4 and not 0 < digits < len(span)) or any(s < end and start < e for s, e in taken):
+            if (kind == 4 and not 0 < digits < len(span)) or taken.find(1, start, end) >= 0:
                 continue
             before = text[max(0, start - CONTEXT_CHARS) : start]
             against = -1 if OTHER_WORDS.search(before) else 0
@@ -124,7 +126,7 @@ def candidate_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple
             else:
                 votes = [1 if 9 <= digits <= 19 else -1, 1 if span.startswith(CARD_STARTS) and digits >= 13 else 0, 1 if NUMBER_WORDS.search(before) else against]
                 marks = [digits >= 12, span.isdigit(), digits == 16, before[-1:] in "+(", len(set(span)) >= 5]
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
             out.append((start, kind, end, _pattern(kind, votes, marks)))
     return out
 

@@ -1,9 +1,10 @@
 import random
 import re
+import time
 
 import numpy as np
 
-from firmlake.llm.personal_data import KINDS, labeler_posteriors, passes_luhn, personal_data, strict_spans
+from firmlake.llm.personal_data import KINDS, candidate_spans, labeler_posteriors, passes_luhn, personal_data, strict_spans
 
 from .corpus import odd_documents
 
@@ -49,3 +50,11 @@ def test_secrets_are_added_and_odd_rows_pass(spark):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in KINDS[:4]]
     assert rows[3].spans == "" and rows[8].n_card == 0
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_megabyte_of_phone_numbers_takes_seconds():
+    text = "+44 20 7946 0958, 123456789012 and " * 30_000  # made-up numbers
+    began = time.process_time()
+    strict = strict_spans(text)
+    assert len(strict) == 30_000 and len(candidate_spans(text, strict)) == 30_000
+    assert time.process_time() - began < 10
