@@ -98,17 +98,25 @@ def establishment_register(
     )
 
 
-def branch_stock_by_month(branch_extract: DataFrame) -> DataFrame:
-    """Openings, closures and open establishments per state and month with either.
+def dated_establishments(branch_extract: DataFrame) -> DataFrame:
+    """Establishments with the dates they need, and ``closed_on``, NULL while they are open.
 
-    An establishment opens in the month of its start date and, if its status
-    is closed, closes in that of its status date. Those without the dates they
-    need are left out. The running total works on one row per state and month.
+    One opens on its start date and, if its status is closed, closes on its
+    status date. Those without a date that they need are left out.
     """
     closed = F.coalesce(F.col("status_code") == CLOSED, F.lit(False))
     dated = establishments(branch_extract).filter(F.col("start_date").isNotNull() & (~closed | F.col("status_date").isNotNull()))
+    return dated.withColumn("closed_on", F.when(closed, F.col("status_date")))
+
+
+def branch_stock_by_month(branch_extract: DataFrame) -> DataFrame:
+    """Openings, closures and open establishments per state and month with either.
+
+    The running total works on one row per state and month.
+    """
+    dated = dated_establishments(branch_extract)
     event = lambda date, opened: F.struct(F.trunc(date, "month").alias("month"), F.lit(opened).alias("opened"))
-    events = F.when(closed, F.array(event("start_date", 1), event("status_date", 0))).otherwise(F.array(event("start_date", 1)))
+    events = F.when(F.col("closed_on").isNotNull(), F.array(event("start_date", 1), event("closed_on", 0))).otherwise(F.array(event("start_date", 1)))
     monthly = (
         dated.select("state", F.inline(events))
         .groupBy("state", "month")

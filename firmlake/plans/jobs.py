@@ -9,6 +9,8 @@ keyword parameters are the job's report settings.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from firmlake.operators import (
     dossier,
     establishments,
     id_repair,
+    nearest_names,
     owners,
     partner_graph,
     quality,
@@ -26,6 +29,8 @@ from firmlake.operators import (
     requests,
     search,
     stats,
+    survival,
+    unfit_links,
 )
 from firmlake.plans import ingest
 from firmlake.plans.registry import registry_from_tables
@@ -365,3 +370,18 @@ def repair_branch_ids(spark, source_dir, table_dir=None) -> DataFrame:
 
 def company_owners(spark, source_dir) -> DataFrame:
     return owners.company_owners(read_extract_table(spark, source_dir, "partner_extract"))
+
+
+def links_to_unfit_companies(spark, source_dir) -> DataFrame:
+    """How few links of partners or ownership lead from each company to one declared unfit."""
+    branches, partners = (read_extract_table(spark, source_dir, name) for name in ("branch_extract", "partner_extract"))
+    return unfit_links.links_to_unfit_companies(registry_from_tables(spark, source_dir), branches, partners)
+
+
+def establishment_survival(spark, source_dir, as_of=date(2026, 12, 31)) -> DataFrame:
+    return survival.establishment_survival(read_extract_table(spark, source_dir, "branch_extract"), as_of)
+
+
+def nearest_company_names(spark, source_dir) -> DataFrame:
+    """Companies to suggest for every name search that found nothing."""
+    return nearest_names.nearest_company_names(registry_from_tables(spark, source_dir), _requests(spark, source_dir))
