@@ -2,10 +2,13 @@
 
 Emails, IP addresses, card and phone numbers that pass strict checks are
 always reported. Looser candidates, secrets and other long numbers, are voted
-on by three labelers: the span's own form, a gazetteer of known beginnings, and
-the words before it. Nobody marks any data: expectation-maximisation estimates
-how far each labeler can be trusted from how they agree over the whole corpus,
-and a logistic span classifier is trained on the resulting probabilities.
+on by four labelers: the span's own form, a gazetteer of known beginnings, the
+words before it, and a check: long numbers have a wrong check digit, or a
+secret's characters don't look random. Nobody marks any data:
+expectation-maximisation estimates how far each labeler can be trusted from how
+they agree over the whole corpus, and a logistic span classifier is trained on
+the resulting probabilities. How often the check errs is known beforehand, which
+also tells the models which of two groups of spans is the true one.
 Candidates with equal votes and features are alike to both models, so each is
 fitted on a small table of counts.
 """
@@ -43,7 +46,11 @@ NUMBER_WORDS = re.compile(r"\b(?:card|visa|account|konto|cuenta|compte|iban|phon
 OTHER_WORDS = re.compile(r"\b(?:isbn|issn|doi|version|figure|page|total|price|sha256|commit|checksum|http|https|www)\b", re.IGNORECASE)
 CONTEXT_CHARS = 30
 
-_LABELERS, _FEATURES = 3, 5
+_LABELERS, _FEATURES = 4, 5
+#: What a check tells, as logarithms of odds: one true span in 50 fails it, and one false span in seven passes.
+FAILED_CHECK, PASSED_CHECK = -4.0, 2.0
+#: No vote is held rarer than this for true or false spans, so that no single labeler decides alone.
+RAREST_VOTE = 0.03
 _SPAN = "array<struct<start int, kind int, end int, pattern int>>"
 
 
@@ -85,6 +92,12 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _looks_random(span: str) -> bool:
+    """Whether letters and digits take turns as often as in issued keys, unlike in names, paths and dates."""
+    digits = [c.isdigit() for c in span]
+    return 8 * sum(a != b for a, b in zip(digits, digits[1:])) >= len(span)
+
+
 def _pattern(kind: int, votes: list[int], features: list[bool]) -> int:
     """Kind, votes (-1, 0, 1) and features as one number."""
     code = kind
@@ -121,10 +134,12 @@ def candidate_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple
             against = -1 if OTHER_WORDS.search(before) else 0
             if kind == 4:
                 mixed = digits >= 4 and len(set(span)) >= 10
-                votes = [1 if mixed else -1, 1 if span.startswith(SECRET_STARTS) else 0, 1 if SECRET_WORDS.search(before) else against]
+                votes = [1 if mixed else -1, 1 if span.startswith(SECRET_STARTS) else 0, 1 if SECRET_WORDS.search(before) else against, 1 if _looks_random(span) else -1]
                 marks = [len(span) >= 32, span.isalnum(), span.islower() or span.isupper(), before[-1:] in "\"'=:", digits * 4 >= len(span)]
             else:
-                votes = [1 if 9 <= digits <= 19 else -1, 1 if span.startswith(CARD_STARTS) and digits >= 13 else 0, 1 if NUMBER_WORDS.search(before) else against]
+                # A card number with a right check digit is a strict span, so those left here have none; phones written with 00 need none.
+                votes = [1 if 9 <= digits <= 15 else -1, 1 if span.startswith(CARD_STARTS) and digits >= 13 else 0, 1 if NUMBER_WORDS.search(before) else against]
+                votes.append(-1 if digits >= 12 and not span.startswith("00") else 0)
                 marks = [digits >= 12, span.isdigit(), digits == 16, before[-1:] in "+(", len(set(span)) >= 5]
             taken[start:end] = b"\1" * (end - start)
             out.append((start, kind, end, _pattern(kind, votes, marks)))
@@ -143,21 +158,22 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(strict, kind), pa.array(loose, kind)], ["doc_id", "strict", "loose"])
 
 
-def labeler_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def labeler_posteriors(votes: np.ndarray, counts: np.ndarray, known: np.ndarray | float = 0.0, rounds: int = 50) -> np.ndarray:
     """Probability that each vote pattern marks personal data, by expectation-maximisation.
 
     Each labeler has its own chance of each vote (-1, 0, 1) for true and for
     false spans. The start trusts all of them a little: the sum of the votes.
+    ``known`` adds evidence that isn't estimated, as logarithms of odds.
     """
-    truth = 1.0 / (1.0 + np.exp(-votes.sum(axis=1).astype(float)))
+    truth = 1.0 / (1.0 + np.exp(-votes.sum(axis=1) - known))
     for _ in range(rounds):
         weight = np.stack([counts * (1 - truth), counts * truth])
         prior = (weight.sum(axis=1) + 1.0) / (counts.sum() + 2.0)
         chance = np.log(prior)[:, None] + np.zeros(len(votes))
         for labeler in votes.T:
             table = np.stack([[w[labeler == v].sum() for v in (-1, 0, 1)] for w in weight]) + [[2.0, 1.0, 1.0], [1.0, 1.0, 2.0]]
-            chance += np.log(table / table.sum(axis=1, keepdims=True))[:, labeler + 1]
-        truth = 1.0 / (1.0 + np.exp(chance[0] - chance[1]))
+            chance += np.log(table / table.sum(axis=1, keepdims=True) * (1 - 3 * RAREST_VOTE) + RAREST_VOTE)[:, labeler + 1]
+        truth = 1.0 / (1.0 + np.exp(chance[0] - chance[1] - known))
     return truth
 
 
@@ -165,23 +181,25 @@ def train_span_classifier(features: np.ndarray, truth: np.ndarray, counts: np.nd
     """Probabilities of a logistic model that is fitted to the labelers' probabilities."""
     x = np.column_stack([np.ones(len(features)), features]).astype(float)
     share, weights = counts / counts.sum(), np.zeros(x.shape[1])
+    step = 4.0 / (x**2).sum(axis=1).max()  # longer steps may never settle
     for _ in range(rounds):
         guess = 1.0 / (1.0 + np.exp(-x @ weights))
-        weights -= 2.0 * (x.T @ (share * (guess - truth)) + 1e-4 * weights)
+        weights -= step * (x.T @ (share * (guess - truth)) + 1e-4 * weights)
     return 1.0 / (1.0 + np.exp(-x @ weights))
 
 
 def accepted_patterns(counts: dict[int, int]) -> list[int]:
-    """The candidate patterns that the span classifier takes for personal data."""
+    """The candidate patterns that the span classifier takes for personal data; each has a vote for it."""
     accepted = []
     for kind in range(len(STRICT), len(KINDS)):
         codes = sorted(c for c in counts if _unpacked(c)[0] == kind)
         if codes:
             votes, features = (np.array([_unpacked(c)[k] for c in codes]) for k in (1, 2))
             n = np.array([counts[c] for c in codes], float)
-            truth = labeler_posteriors(votes, n)
+            check = votes[:, -1]
+            truth = labeler_posteriors(votes[:, :-1], n, np.where(check < 0, FAILED_CHECK, PASSED_CHECK * check))
             guess = train_span_classifier(np.column_stack([votes, features]), truth, n)
-            accepted += [c for c, p in zip(codes, guess) if p >= 0.5]
+            accepted += [c for c, p, v in zip(codes, guess, votes) if p >= 0.5 and v.max() > 0]
     return accepted
 
 

@@ -52,6 +52,30 @@ def test_secrets_are_added_and_odd_rows_pass(spark):
     assert personal_data(docs.limit(0)).count() == 0
 
 
+def test_decoys_are_rejected_whatever_their_share(spark):
+    rng = random.Random(13)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+
+    def card(right):
+        while True:
+            digits = rng.choice("49") + number(15)
+            if passes_luhn(digits) == right:
+                return digits
+
+    # All made up: keys and phone numbers to find, and identifiers, paths and numbers with wrong check digits to leave.
+    keys = [f'api key: "{rng.getrandbits(130):033x}"' for _ in range(60)]
+    phones = [f"call 555-{number(3)}-{number(4)} now" for _ in range(60)]
+    names = [f"see {rng.choice(['reports/annual/summary', 'a_rather_long_variable_name'])}_{number(4)} there" for _ in range(60)]
+    for decoys in (30, 600):
+        wrong = [f"order {card(False)} of" for _ in range(decoys)] + [f"isbn 978-{number(1)}-{number(4)}-{number(4)}-{number(1)}x" for _ in range(20)]
+        texts = keys + phones + names + [t for t in wrong if not strict_spans(t)]
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        spans = {r.doc_id: r.spans for r in personal_data(rows).collect()}
+        assert all(spans[k].startswith("secret:10:") for k in range(60))
+        assert all(spans[k] == "number:5:17" for k in range(60, 120))
+        assert not any(spans[k] for k in range(120, len(texts)))
+
+
 def test_a_megabyte_of_phone_numbers_takes_seconds():
     text = "+44 20 7946 0958, 123456789012 and " * 30_000  # made-up numbers
     began = time.process_time()
