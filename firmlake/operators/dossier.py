@@ -9,7 +9,7 @@ Spark's size-checked broadcast.
 from __future__ import annotations
 
 from dataclasses import replace
-from typing import Optional
+from typing import Iterable, Optional, Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,25 +166,27 @@ def with_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def chosen_companies(reg: Registry, ids: DataFrame) -> Registry:
-    """The registry narrowed to the companies in ``ids`` (one ``company_id`` column).
+def chosen_companies(reg: Registry, ids: Union[DataFrame, Iterable[str]]) -> Registry:
+    """The registry narrowed to the companies in ``ids``: a table with ``company_id``, or a few ids themselves.
 
     NULL and '' choose nothing, repeated ids count once. Each table is narrowed
-    by a semi join before anything else happens to it, which Spark broadcasts
-    when the ids are few.
+    before anything else happens to it: by a semi join, which Spark broadcasts
+    when the ids are few, or by a filter on the ids. The filter reaches the
+    scans, and a stored registry lies in order of company ids, so a lookup of
+    one company opens a file or two of each table.
     """
-    wanted = ids.select("company_id").filter("company_id != ''").distinct()
-    return replace(
-        reg,
-        companies=reg.companies.join(wanted, on="company_id", how="left_semi"),
-        branches=reg.branches.join(wanted, on="company_id", how="left_semi"),
-        partners=reg.partners.join(wanted, on="company_id", how="left_semi"),
-    )
+    if isinstance(ids, DataFrame):
+        wanted = ids.select("company_id").filter("company_id != ''").distinct()
+        narrow = lambda table: table.join(wanted, on="company_id", how="left_semi")
+    else:
+        listed = sorted({i for i in ids if i})
+        narrow = lambda table: table.filter(F.col("company_id").isin(listed))
+    return replace(reg, companies=narrow(reg.companies), branches=narrow(reg.branches), partners=narrow(reg.partners))
 
 
 def dossiers(
     reg: Registry,
-    ids: Optional[DataFrame] = None,
+    ids: Union[DataFrame, Iterable[str], None] = None,
     state: Optional[str] = None,
     municipality: Optional[str] = None,
     status: Optional[str] = None,

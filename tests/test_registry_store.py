@@ -2,13 +2,17 @@
 
 import os
 from dataclasses import replace
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import search
-from firmlake.plans.registry import registry_from_tables
-from firmlake.sources.registry_store import read_registry, write_registry
+from firmlake.operators.dossier import chosen_companies, dossiers
+from firmlake.plans.registry import Registry, registry_from_tables
+from firmlake.schema import TABLE_SCHEMAS
+from firmlake.sources.registry_store import current_snapshot, read_registry, write_registry
 from tests.conftest import data_root
 
 
@@ -30,3 +34,35 @@ def test_a_stopped_load_leaves_nothing_in_the_registry(spark, scratch_dir):
     assert {r["table"]: r["row_count"] for r in first} == {name: df.count() for name, df in stored.tables().items()}
     rows = lambda found: sorted(map(tuple, found.collect()), key=repr)
     assert rows(search.search_companies(stored, name="padaria")) == rows(search.search_companies(reg, name="padaria"))
+
+
+def test_a_lookup_of_one_company_reads_one_part_of_each_table(spark, scratch_dir):
+    company = lambda k: f"{k:08}"
+    table = lambda name, row: spark.createDataFrame([row(k) for k in range(4000)], TABLE_SCHEMAS[name])
+    lookup = spark.createDataFrame([("1", "one")], TABLE_SCHEMAS["activities"])
+    reg = Registry(
+        table("companies", lambda k: (company(k), f"NAME {k}", "1", None, 1.0, None, None)),
+        table("branches", lambda k: (company(k), "0001", "00", None, "02", "1", None, "SP", "1")),
+        table("partners", lambda k: (company(k), f"PARTNER {k}", "49")),
+        lookup, lookup, lookup,
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        write_registry(reg, scratch_dir)
+    finally:
+        spark.conf.unset(coalesce)
+    stored = read_registry(spark, scratch_dir)
+
+    chosen = chosen_companies(stored, [company(1234), company(1234), "", None])
+    for name in ("companies", "branches", "partners"):
+        ranges = []
+        for path in glob(f"{current_snapshot(spark, scratch_dir)}/{name}/*.parquet"):
+            meta = pq.read_metadata(path)
+            ranges += [meta.row_group(k).column(0).statistics for k in range(meta.num_row_groups)]
+        assert len(ranges) > 4 and sum(r.min <= company(1234) <= r.max for r in ranges) == 1
+        plan = chosen.tables()[name]._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(company_id), EqualTo(company_id,00001234)]" in plan
+    found = dossiers(stored, [company(1234)]).collect()
+    assert [(r.company_id, r.branch_count, r.partner_count) for r in found] == [(company(1234), 1, 1)]
+    assert dossiers(stored, []).count() == 0
