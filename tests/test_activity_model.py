@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from firmlake.operators import activity_model
 from firmlake.operators.activity_model import TEST_VOCABULARY, predict, suggestion_accuracy, suggestions_from_others, train
 from firmlake.plans.registry import registry_from_tables
 from firmlake.operators.lookups import known_codes
@@ -122,6 +123,15 @@ def test_accuracy_learns_from_all_other_companies(spark):
         assert scores[r.suggested_code] > best - 1e-9
 
 
+def test_suggestions_do_not_depend_on_the_blocks_that_names_are_scored_in(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(f"{rng.randrange(12):08d}", " ".join(rng.sample(["PAO", "PECA", "LOJA", "SUL", "BOM"], 2)), rng.choice("1123")) for _ in range(40)]  # made up
+    labelled = spark.createDataFrame(rows, "company_id string, trade_name string, activity_code string")
+    whole = {tuple(r) for r in suggestions_from_others(labelled).collect()}
+    monkeypatch.setattr(activity_model, "NAMES_AT_ONCE", 7)
+    assert {tuple(r) for r in suggestions_from_others(labelled).collect()} == whole
+
+
 def test_accuracy_of_three_filings(spark):
     filings = spark.createDataFrame([("1", "bakery a", "1"), ("2", " BAKERY b", "1 "), ("3", "shop", "2")], "company_id string, trade_name string, activity_code string")
     codes = spark.createDataFrame([("1", "x"), ("2", "y")], "code string, description string")
