@@ -79,3 +79,17 @@ def test_empty_registry(spark):
     empty = type(reg)(reg.companies.limit(0), reg.branches, reg.partners, reg.activities, reg.municipalities, reg.legal_natures)
     requests = spark.createDataFrame([(1, None, "a", None), (2, None, "%", None), (3, None, None, None)], REQUEST)
     assert search.search_batch(empty, requests).count() == 0
+
+
+def test_wildcard_terms_are_compared_with_few_names():
+    compared = []
+
+    class Names(list):
+        def __getitem__(self, place):
+            compared.append(place)
+            return super().__getitem__(place)
+
+    names = Names([f"comércio {k:04}" for k in range(3000)] + ["padaria silva"])
+    asked, found = name_index._matches_in_order(names, ["%omérc", "%a_ia sil", "%none", "co_ércio 29"], 50)
+    assert list(zip(asked, found)) == [(0, k) for k in range(50)] + [(1, 3000)] + [(3, k) for k in range(2900, 2950)]
+    assert len(compared) == 101
