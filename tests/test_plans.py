@@ -6,6 +6,7 @@ import io
 import pytest
 
 from firmlake.plans import jobs
+from firmlake.session import stored
 from tests.conftest import data_root
 
 
@@ -53,3 +54,11 @@ def test_no_python_evaluation(spark, job):
 def test_archive_check_is_the_one_python_step(spark):
     plan = _plan(jobs.audit_archives(spark, f"{data_root()}/sf0.01"))
     assert "ArrowEvalPython" in plan
+
+
+def test_stored_rows_are_known_to_be_few(spark):
+    many = spark.range(10**8)
+    few = stored(many.filter("id % 50000000 = 0"), "few")
+    plan = _plan(many.join(few, "id"))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(r.id for r in few.collect()) == [0, 50000000]
