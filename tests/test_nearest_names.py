@@ -4,7 +4,7 @@ import random
 
 import pandas as pd
 
-from firmlake.operators.nearest_names import nearest_companies, prefix_distances
+from firmlake.operators.nearest_names import nearest_companies, nearest_of_run, prefix_distances
 
 
 def _distance(term, name):
@@ -53,6 +53,23 @@ def test_lists_equal_comparing_all_names(spark):
         assert sorted(d for d, _ in lists[term].values()) == sorted(d for d, _ in nearest.values())[:7]
 
 
+def test_runs_return_only_names_that_can_fill_a_list():
+    rng = random.Random(5)
+    names = sorted({_word(rng, 14) for _ in range(600)})
+    terms = sorted({_word(rng, 9) for _ in range(60)} - {""})
+    limit = 5
+    for known in (None, 2):
+        asked = pd.DataFrame({"term": terms, "most": [known] * len(terms)})
+        found = nearest_of_run(pd.DataFrame({"legal_name": names, "n": 1}), asked, limit)
+        for term in terms:
+            every = {name: _distance(term, name) for name in names}
+            last = min(sorted(every.values())[limit - 1], known or len(term))
+            got = dict(found[found["term"] == term][["head", "distance"]].itertuples(index=False))
+            assert all(every[name] == distance for name, distance in got.items())
+            assert {name for name, distance in every.items() if distance < last} <= set(got)
+            assert len(got) < 2 * limit
+
+
 def test_short_tables_are_listed_whole(spark):
     companies = spark.createDataFrame([("1", "ALFA"), ("2", ""), ("3", None)], "company_id string, legal_name string")
     terms = spark.createDataFrame([("ALFO",)], "term string")
