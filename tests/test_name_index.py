@@ -93,3 +93,10 @@ def test_wildcard_terms_are_compared_with_few_names():
     asked, found = name_index._matches_in_order(names, ["%omérc", "%a_ia sil", "%none", "co_ércio 29"], 50)
     assert list(zip(asked, found)) == [(0, k) for k in range(50)] + [(1, 3000)] + [(3, k) for k in range(2900, 2950)]
     assert len(compared) == 101
+
+
+def test_terms_without_candidates_need_no_pattern():
+    name_index._pattern.cache_clear()
+    terms = [f"%none {k}" for k in range(500)] + ["%silva"]
+    assert name_index._matches_in_order(["padaria silva", "padaria"], terms, 50) == ([500], [0])
+    assert name_index._pattern.cache_info().misses == 1
