@@ -14,7 +14,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.name_index import read_name_index, write_name_index
@@ -43,26 +44,40 @@ def table_path(snapshot_dir: str, table: str) -> str:
 def write_registry(reg: Registry, registry_dir: str) -> DataFrame:
     """Store the six tables, and an index of company names, as a new snapshot.
 
-    Returns one row per table with the rows it now holds, counted from the
-    written files. Entity tables are dealt out by ranges of the company id, so
-    an id lookup opens few files. The registry must be on the file system of
-    ``spark.checkpoint.dir``, where the load is written first.
+    Returns one row per table with the rows it now holds, counted as they are
+    written. Entity tables are dealt out by ranges of the company id, so an id
+    lookup opens few files. Spark goes through all rows to choose the ranges
+    before it deals them out; meanwhile they are kept on the executors' disks,
+    so that each table is read and cleaned once. The registry must be on the
+    file system of ``spark.checkpoint.dir``, where the load is written first.
     """
     spark = reg.companies.sparkSession
     load = fresh_dir(spark, "registry-load")
     counts = []
     for name, df in reg.tables().items():
-        if "company_id" in df.columns:
-            keys = [k for k in ("company_id", "branch_no") if k in df.columns]
-            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        df.write.mode("errorifexists").parquet(table_path(load, name))
-        stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(load, name))
-        counts.append((name, stored.count()))
+        counts.append((name, _write_table(df, table_path(load, name))))
     write_name_index(spark.read.schema(TABLE_SCHEMAS["companies"]).parquet(table_path(load, "companies")), table_path(load, NAMES))
     _publish(spark, load, registry_dir)
     return spark.createDataFrame(counts, "table string, row_count bigint")
 
 
+def _write_table(df: DataFrame, path: str) -> int:
+    """Write a table to a new folder, in order of its ids if it has them; returns the number of rows."""
+    written = Observation()
+    keys = [k for k in ("company_id", "branch_no") if k in df.columns]
+    cached = df.storageLevel.useDisk or df.storageLevel.useMemory  # by the caller, and left as it is
+    keep = bool(keys) and not cached
+    if keep:
+        df.persist(StorageLevel.DISK_ONLY)
+    try:
+        in_order = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+        in_order.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    finally:
+        if keep:
+            df.unpersist()
+    return written.get["rows"]
+
+
 def _publish(spark: SparkSession, load: str, registry_dir: str) -> None:
     """Mark a whole load complete and move its folder into the registry, in one step."""
     run_id = new_run_id()

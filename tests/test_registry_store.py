@@ -66,3 +66,32 @@ def test_a_lookup_of_one_company_reads_one_part_of_each_table(spark, scratch_dir
     found = dossiers(stored, [company(1234)]).collect()
     assert [(r.company_id, r.branch_count, r.partner_count) for r in found] == [(company(1234), 1, 1)]
     assert dossiers(stored, []).count() == 0
+
+
+def test_a_load_works_out_each_row_once(spark, scratch_dir):
+    reg = registry_from_tables(spark, f"{data_root()}/sf0.001")
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    rows = {r["table"]: r["row_count"] for r in write_registry(replace(reg, branches=reg.branches.mapInArrow(counted, reg.branches.schema)), scratch_dir).collect()}
+    assert worked_out.value == rows["branches"] == reg.branches.count() > 0
+
+
+def test_empty_and_odd_tables_are_stored_and_cached_ones_stay_cached(spark, scratch_dir):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
+    assert {r["row_count"] for r in write_registry(Registry(**empty), f"{scratch_dir}/empty").collect()} == {0}
+
+    partners = [("1", None, "49"), ("1", None, "49"), (None, "ANA", None), ("", "", "")]
+    cached = spark.createDataFrame(partners, TABLE_SCHEMAS["partners"]).cache()
+    try:
+        rows = write_registry(Registry(**empty | {"partners": cached}), f"{scratch_dir}/odd").collect()
+        assert {r["table"]: r["row_count"] for r in rows}["partners"] == 4
+        assert cached.storageLevel.useMemory
+    finally:
+        cached.unpersist()
+    stored = read_registry(spark, f"{scratch_dir}/odd").partners
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(partners, key=repr)
