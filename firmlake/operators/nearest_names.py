Search only for what the nearest names need

Symptom: nearest_company_names shuffled the whole company table to look up ids, though it only handles searches by name, and up to 50 matches per search that it then threw away.
Evidence: Four stages of the batch search wrote 96 of the 514 MB shuffled, over a table of 605,002 companies.
Fix: The search is told that there is no tax id and no dossier request, so Spark drops those joins, and it stops at two matches, since the job only asks whether there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1858 -> 1411 s, shuffle 4.90 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.07 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 528 -> 240 MB; at 6 GB of input CPU 9896 -> 8515 s, shuffle 31.87 -> 15.96 GB, spill 1.77 -> 0.00 GB, read 6.99 -> 6.09 GB, longest task 169 -> 214 s, peak JVM execution memory of a task 1258 -> 706 MB; with hot keys, at 1 GB of input CPU 1544 -> 1206 s, shuffle 4.17 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.06 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 457 -> 243 MB.

@@ -267,6 +267,8 @@ def nearest_company_names(reg: Registry, requests: DataFrame, limit: int = DEFAU
     ensure_checkpoint_dir(requests.sparkSession)
     by_name = (action_kind(F.col("action")) == "search") & is_off(F.col("tax_id")) & ~is_off(clean_text(F.col("name")))
     searches = distinct_requests(requests.filter(by_name))
-    missed = resolve_requests(reg, searches, limit).filter("outcome = 'not_found'").select("request_id")
+    # With nothing but a name to look for, as the constants tell Spark, no company is looked up by its id. One match is enough to know.
+    names_only = searches.withColumns({"action": F.lit("search"), "tax_id": F.lit(None).cast("string")})
+    missed = resolve_requests(reg, names_only, limit=1).filter("outcome = 'not_found'").select("request_id")
     terms = searches.select("request_id", clean_text(F.col("name")).alias("term")).join(missed, "request_id").checkpoint()
     return terms.join(nearest_companies(reg.companies, terms, limit), "term").select("request_id", "company_id", "legal_name", "distance")

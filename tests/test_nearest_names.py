@@ -1,10 +1,15 @@
 """Nearest company names against comparing a term with every name."""
 
 import random
+from dataclasses import replace
+from datetime import datetime
 
 import pandas as pd
 
-from firmlake.operators.nearest_names import nearest_companies, nearest_of_run, prefix_distances
+from firmlake.operators.nearest_names import nearest_companies, nearest_company_names, nearest_of_run, prefix_distances
+from firmlake.plans.registry import Registry
+from firmlake.schema import TABLE_SCHEMAS
+from firmlake.streaming.requests import REQUEST_SCHEMA
 
 
 def _distance(term, name):
@@ -75,3 +80,29 @@ def test_short_tables_are_listed_whole(spark):
     terms = spark.createDataFrame([("ALFO",)], "term string")
     assert sorted(map(tuple, nearest_companies(companies, terms).collect())) == [("ALFO", "1", "ALFA", 1), ("ALFO", "2", "", 4)]
     assert nearest_companies(companies.limit(0), terms).count() == 0
+
+
+def _request(request_id, name, tax_id=None, action=None, target_id=None):
+    return (request_id, datetime(2024, 1, 1), tax_id, name, None, None, None, None, action, target_id)
+
+
+def test_searches_by_name_look_up_no_company_by_id(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
+    names = [("1", "ALFA"), ("1", "ALFA"), ("2", "BETA"), ("3", None), ("4", "")]
+    reg = Registry(**tables | {"companies": spark.createDataFrame([(i, n, None, None, None, None, None) for i, n in names], TABLE_SCHEMAS["companies"])})
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up requests: only 1 to 3 are searches by name alone that find nothing.
+    requests = [_request(1, "alfo"), _request(1, "alfo"), _request(2, " gama ", "", "search"), _request(3, "bat_x"), _request(4, "alf"), _request(5, "b%a")]
+    requests += [_request(6, "zeta", "99999999"), _request(7, None), _request(8, " "), _request(9, "zeta", action="dossier", target_id="1"), _request(10, "zeta", action="other")]
+    companies = reg.companies.mapInArrow(counted, reg.companies.schema)
+    found = nearest_company_names(replace(reg, companies=companies), spark.createDataFrame(requests, REQUEST_SCHEMA), 2).collect()
+    # Twice for the index of names, once for the search without terms and once for the comparison.
+    assert read.value <= 4 * len(names)
+    assert {r.request_id for r in found} == {1, 2, 3} and len(found) == 6
+    assert {(r.company_id, r.legal_name, r.distance) for r in found if r.request_id == 1} >= {("1", "ALFA", 1)}
