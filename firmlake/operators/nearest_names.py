@@ -199,6 +199,9 @@ def nearest_of_run(names: pd.DataFrame, asked: pd.DataFrame, limit: int) -> pd.D
     return pd.concat(parts, ignore_index=True).astype({"term": object, "head": object})
 
 
+_NEAR = "term string, head string, n long, distance int"
+
+
 def _near_names(names: DataFrame, asked: DataFrame, runs: int, limit: int) -> DataFrame:
     """What ``nearest_of_run`` returns for the names and terms of each ``run``."""
 
@@ -207,7 +210,16 @@ def _near_names(names: DataFrame, asked: DataFrame, runs: int, limit: int) -> Da
 
     # Comparing takes long for the few bytes that are read, so the number of tasks is fixed.
     names, asked = (df.repartition(runs, "run").groupBy("run") for df in (names, asked))
-    return names.cogroup(asked).applyInPandas(search, "term string, head string, n long, distance int")
+    return names.cogroup(asked).applyInPandas(search, _NEAR)
+
+
+def _near_sample(sample: pd.DataFrame, asked: DataFrame, runs: int, limit: int) -> DataFrame:
+    """The same for a few names that every task has, and the terms dealt out by ``run``."""
+
+    def search(asked: pd.DataFrame) -> pd.DataFrame:
+        return nearest_of_run(sample, asked, limit)
+
+    return asked.repartition(runs, "run").groupBy("run").applyInPandas(search, _NEAR)
 
 
 def _enough(near: DataFrame, limit: int) -> DataFrame:
@@ -218,12 +230,18 @@ def _enough(near: DataFrame, limit: int) -> DataFrame:
 
 
 def _still_near(near: DataFrame, limit: int) -> DataFrame:
-    """The (term, head) pairs nearer than the last of ``limit`` companies, and as many equally near as can fill the list."""
-    judged = near.join(_enough(near, limit), "term")
-    nearer = judged.filter("most is null or distance < most").select("term", "head")
-    rank = F.row_number().over(Window.partitionBy("term").orderBy("head"))
-    equal = judged.filter("distance = most and n > 0").withColumn("rank", rank).filter(F.col("rank") <= limit)
-    return nearer.unionByName(equal.select("term", "head"))
+    """The (term, head) pairs nearer than the last of ``limit`` companies, and as many equally near as can fill the list.
+
+    ``near`` may hold a pair twice. All steps follow one order within each term, so its rows are shuffled and sorted once.
+    """
+    in_order = Window.partitionBy("term").orderBy("distance", F.desc("counts"), "head")
+    by_distance = Window.partitionBy("term").orderBy("distance")
+    once = near.withColumn("counts", F.col("n") > 0).withColumn("last", F.lag("head").over(in_order)).filter("last is null or last != head")
+    placed = once.withColumn("place", F.row_number().over(in_order))
+    known = placed.withColumns({"known": F.sum("n").over(by_distance), "first": F.rank().over(by_distance)})
+    most = F.min(F.when(F.col("known") >= limit, F.col("distance"))).over(Window.partitionBy("term"))
+    fills = f"distance = most and counts and place - first < {limit}"
+    return known.withColumn("most", most).filter(f"most is null or distance < most or {fills}").select("term", "head")
 
 
 def nearest_companies(companies: DataFrame, terms: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -244,12 +262,12 @@ def nearest_companies(companies: DataFrame, terms: DataFrame, limit: int = DEFAU
     asked = terms.select("term").distinct().checkpoint()
     runs = ceil(max(1 / MOST_OF_A_KEY, names.count() / MOST_NAMES))
     every_run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    sample = names.filter("n > 0").orderBy(F.xxhash64("legal_name"), "legal_name").limit(SAMPLE).select("*", every_run)
+    sample = names.filter("n > 0").orderBy(F.xxhash64("legal_name"), "legal_name").limit(SAMPLE).checkpoint().toPandas()
     dealt = asked.select("term", F.lit(None).cast("int").alias("most"), F.pmod(F.hash("term"), F.lit(runs)).alias("run"))
-    first = _near_names(sample, dealt, runs, limit).checkpoint()
+    first = _near_sample(sample, dealt, runs, limit).checkpoint()
     in_order = names.repartitionByRange(runs, "legal_name").withColumn("run", F.spark_partition_id()).checkpoint()
     others = _near_names(in_order, asked.join(_enough(first, limit), "term", "left").select("*", every_run), runs, limit)
-    near = _still_near(first.unionByName(others).distinct().checkpoint(), limit)
+    near = _still_near(first.unionByName(others), limit)
 
     # As many companies of one name as fill a list are enough, however many bear it.
     bearer = F.row_number().over(Window.partitionBy("legal_name").orderBy("company_id"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pandas as pd
 
-from firmlake.operators.nearest_names import nearest_companies, nearest_company_names, nearest_of_run, prefix_distances
+from firmlake.operators.nearest_names import _still_near, nearest_companies, nearest_company_names, nearest_of_run, prefix_distances
 from firmlake.plans.registry import Registry
 from firmlake.schema import TABLE_SCHEMAS
 from firmlake.streaming.requests import REQUEST_SCHEMA
@@ -106,3 +106,12 @@ def test_searches_by_name_look_up_no_company_by_id(spark):
     assert read.value <= 4 * len(names)
     assert {r.request_id for r in found} == {1, 2, 3} and len(found) == 6
     assert {(r.company_id, r.legal_name, r.distance) for r in found if r.request_id == 1} >= {("1", "ALFA", 1)}
+
+
+def test_near_names_are_judged_after_one_shuffle_and_sort(spark):
+    near = [("A", "a1", 1, 0), ("A", "a1", 1, 0), ("A", "a4", 1, 1), ("A", "a3", 2, 1), ("A", "a2", 0, 1), ("A", "a5", 1, 2), ("B", "b1", 0, 3), ("B", "b2", 1, 4)]
+    kept = _still_near(spark.createDataFrame(near, "term string, head string, n long, distance int"), 2)
+    # A's second company is at distance 1, where a2 counts none; B has fewer than two companies.
+    assert sorted(map(tuple, kept.collect())) == [("A", "a1"), ("A", "a3"), ("A", "a4"), ("B", "b1"), ("B", "b2")]
+    initial = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert initial.count("Exchange") == initial.count("Sort ") == 1
