@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from firmlake.operators import requests
 from firmlake.plans import jobs
 from firmlake.session import stored
 from tests.conftest import data_root
@@ -62,3 +63,13 @@ def test_stored_rows_are_known_to_be_few(spark):
     plan = _plan(many.join(few, "id"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert sorted(r.id for r in few.collect()) == [0, 50000000]
+
+
+def test_searches_for_dossiers_stop_at_two_matches(spark, monkeypatch):
+    caps, search = [], requests.search_batch
+    monkeypatch.setattr(requests, "search_batch", lambda reg, asked, limit: caps.append(limit) or search(reg, asked, limit))
+    found = jobs.dossier_batch(spark, f"{data_root()}/sf0.001")
+    assert caps == [2]
+    resolved = jobs.resolve_requests(spark, f"{data_root()}/sf0.001").filter("outcome = 'dossier'")
+    ids = lambda df: sorted(map(tuple, df.select("request_id", "company_id").collect()))
+    assert ids(found) == ids(resolved) != []
